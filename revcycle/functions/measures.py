@@ -33,21 +33,19 @@ def pct(num: Column, den: Column) -> Column:
     return rounded_ratio(num, den, 100)
 
 
-def status_denied(status: Column = F.col("claim_status")) -> Column:
+def status_denied(status: str = "claim_status") -> Column:
     """The claim status is exactly 'Denied' (case and spaces significant)."""
-    return F.coalesce(status == F.lit(DENIED_STATUS), F.lit(False))
+    return F.coalesce(F.col(status) == F.lit(DENIED_STATUS), F.lit(False))
 
 
-def denied_by_status_or_code(
-    status: Column = F.col("claim_status"), code: Column = F.col("latest_denial_code_final")
-) -> Column:
+def denied_by_status_or_code(status: str = "claim_status", code: str = "latest_denial_code_final") -> Column:
     """Denied status, or a final denial code from remittance."""
-    return status_denied(status) | code.isNotNull()
+    return status_denied(status) | F.col(code).isNotNull()
 
 
-def service_month(ts: Column = F.col("service_from")) -> Column:
+def service_month(ts: str = "service_from") -> Column:
     """First day, 00:00, of the calendar month of a timestamp, as TIMESTAMP_NTZ."""
-    return F.trunc(ts, "month").cast("timestamp_ntz")
+    return F.trunc(F.col(ts), "month").cast("timestamp_ntz")
 
 
 def days_between(start_ts: Column, end_date: Column) -> Column:
