@@ -326,3 +326,48 @@ def watermark_filter(spark: SparkSession, root: str, split: _dt.datetime = LOAD_
     stored = elig.where(F.col("_ingested_at") < F.lit(split))
     return incremental.newer_than_watermark(elig, stored, "_ingested_at").select(
         "member_id", "plan_id", "payer_id", "coverage_start", "coverage_end", "source_file", "_ingested_at")
+
+
+# Composed plans: full build and incremental refresh.
+
+REFRESH_SINCE = _dt.datetime(2024, 7, 1)
+
+
+def _scratch(spark: SparkSession, tag: str) -> str:
+    import uuid
+    from revcycle.plans.warehouse import checkpoint_root
+    base = checkpoint_root(spark)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stored tables")
+    return f"{base.rstrip('/')}/{tag}-{uuid.uuid4().hex[:12]}"
+
+
+def full_refresh_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build every layer from the raw tables into a new folder and return the stored fact."""
+    from revcycle.plans.build import full_refresh_build as build
+    return build(spark, root, _scratch(spark, "build"))
+
+
+def _previous_state(spark: SparkSession, root: str, since: _dt.datetime) -> Warehouse:
+    feeds = read_feeds(spark, root).loaded_before(since)
+    return Warehouse(spark, feeds, store=_scratch(spark, "previous"))
+
+
+def refresh_enriched_incremental(spark: SparkSession, root: str,
+                                 since: _dt.datetime = REFRESH_SINCE) -> DataFrame:
+    """Enriched lines as of ``since``, refreshed with every later load."""
+    from revcycle.plans.refresh import refresh_enriched
+    previous = _previous_state(spark, root, since).enriched_claim_lines
+    out = refresh_enriched(previous, _wh(spark, root), since)
+    return out.select("claim_id", "line_num", "member_id", "payer_id", "plan_id", "allowed_amount", "paid_amount",
+                      "adjustment_amount", "latest_denial_code", "last_remit_dt", "denial_flag", "_ingested_at_hwm")
+
+
+def refresh_fact_incremental(spark: SparkSession, root: str, since: _dt.datetime = REFRESH_SINCE) -> DataFrame:
+    """Claim-line fact as of ``since``, refreshed with every later load."""
+    from revcycle.plans.refresh import refresh_fact
+    previous = _previous_state(spark, root, since).claim_line_fact
+    out = refresh_fact(previous, _wh(spark, root), since)
+    return out.select("claim_id", "line_num", "member_id", "payer_id", "plan_id", "claim_status", "billed_amount",
+                      "paid_amount_claim", "paid_amount_final", "latest_denial_code_final", "last_remit_dt_final",
+                      "e_sk")

@@ -1,0 +1,89 @@
+"""Incremental refresh of the enriched-line table and the fact.
+
+Instead of a load-time filter over the joined result (which misses a remit
+or eligibility change that arrives alone), the refresh finds every line key
+that any input changed since the previous run, recomputes only those lines
+from the current state, and merges them on (claim_id, line_num).  The key
+set is small next to the tables, and each input scan filters on load time
+at the Parquet reader.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from revcycle.functions.joins import lookup_join
+from revcycle.operators import enrich, fact, incremental
+from revcycle.plans.warehouse import Warehouse
+
+LINE_KEY = ["claim_id", "line_num"]
+
+
+def _since(col: str, since: _dt.datetime):
+    return F.col(col) >= F.lit(since).cast("timestamp_ntz")
+
+
+def _semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
+    cond = None
+    for c in cols:
+        e = df[c].eqNullSafe(keys[c])
+        cond = e if cond is None else cond & e
+    return df.join(keys, cond, "left_semi")
+
+
+def affected_lines(wh: Warehouse, since: _dt.datetime, previous: DataFrame) -> DataFrame:
+    """Line keys whose line, header, remit or eligibility rows were loaded at or after
+    ``since``, or whose stored provider attributes differ from the lookup."""
+    lines = wh.latest_claim_lines.select(*LINE_KEY)
+    heads = wh.latest_claim_headers.select("claim_id", "member_id", "payer_id")
+    by_line = wh.staged_claim_lines.where(_since("_ingested_at", since)).select(*LINE_KEY)
+    by_remit = wh.staged_remits.where(_since("_ingested_at", since)).select(*LINE_KEY)
+    new_claims = wh.staged_claim_headers.where(_since("_ingested_at", since)).select("claim_id").distinct()
+    new_members = wh.staged_eligibility.where(_since("_ingested_at", since)).select("member_id", "payer_id").distinct()
+    claims_of_members = heads.join(new_members, ["member_id", "payer_id"], "left_semi").select("claim_id")
+    by_claim = lines.join(new_claims.unionByName(claims_of_members), "claim_id", "left_semi")
+    lookup = enrich.provider_lookup(wh.feeds.providers)
+    cur = previous.select(*LINE_KEY, "provider_id", "provider_npi", "provider_taxonomy", "provider_specialty")
+    cur = lookup_join(cur, lookup.select("provider_id", *[F.col(c).alias(f"_now_{c}") for c in
+                                                          ("provider_npi", "provider_taxonomy", "provider_specialty")]),
+                      "provider_id", "left")
+    changed = F.lit(False)
+    for c in ("provider_npi", "provider_taxonomy", "provider_specialty"):
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_now_{c}"))
+    by_provider = cur.where(changed).select(*LINE_KEY)
+    return by_line.unionByName(by_remit).unionByName(by_claim).unionByName(by_provider).distinct()
+
+
+def refresh_enriched(previous: DataFrame, wh: Warehouse, since: _dt.datetime,
+                     keys: DataFrame | None = None) -> DataFrame:
+    """Next enriched-line state: affected lines recomputed and merged, nothing deleted."""
+    keys = affected_lines(wh, since, previous) if keys is None else keys
+    lines = _semi(wh.latest_claim_lines, keys, LINE_KEY)
+    recomputed = enrich.enrich_claim_lines(lines, wh.latest_claim_headers, wh.latest_eligibility,
+                                           wh.remit_line_totals, wh.feeds.providers)
+    return incremental.upsert(previous, recomputed, LINE_KEY, null_safe=True)
+
+
+def affected_by_dimension(wh: Warehouse, since: _dt.datetime, enriched: DataFrame) -> DataFrame:
+    """Line keys of member keys that gained a dimension version on or after ``since``'s day."""
+    day = F.lit(since).cast("date").cast("timestamp_ntz")
+    members = (wh.member_dimension.where(F.col("scd_valid_from") >= day)
+               .select("member_id", "payer_id", "plan_id").distinct())
+    return enriched.join(members, ["member_id", "payer_id", "plan_id"], "left_semi").select(*LINE_KEY)
+
+
+def refresh_fact(previous: DataFrame, wh: Warehouse, since: _dt.datetime) -> DataFrame:
+    """Next fact state: lines touched by any feed, provider or member version, recomputed and merged."""
+    keys = affected_lines(wh, since, previous)
+    lines = _semi(wh.latest_claim_lines, keys, LINE_KEY)
+    enriched = enrich.enrich_claim_lines(lines, wh.latest_claim_headers, wh.latest_eligibility,
+                                         wh.remit_line_totals, wh.feeds.providers)
+    dim_keys = affected_by_dimension(wh, since, previous)
+    more = _semi(wh.latest_claim_lines, dim_keys.join(keys, LINE_KEY, "left_anti"), LINE_KEY)
+    enriched = enriched.unionByName(enrich.enrich_claim_lines(
+        more, wh.latest_claim_headers, wh.latest_eligibility, wh.remit_line_totals, wh.feeds.providers))
+    recomputed = fact.claim_line_fact(enriched, wh.latest_remits, wh.member_dimension)
+    return incremental.upsert(previous, recomputed, LINE_KEY, null_safe=True)
