@@ -371,3 +371,20 @@ def refresh_fact_incremental(spark: SparkSession, root: str, since: _dt.datetime
     return out.select("claim_id", "line_num", "member_id", "payer_id", "plan_id", "claim_status", "billed_amount",
                       "paid_amount_claim", "paid_amount_final", "latest_denial_code_final", "last_remit_dt_final",
                       "e_sk")
+
+
+# Approximate aggregates.
+
+def approx_distinct_members_by_payer(spark: SparkSession, root: str) -> DataFrame:
+    from revcycle.operators import approx
+    return approx.approx_distinct_members_by_payer(_wh(spark, root).claim_line_fact)
+
+
+def approx_days_to_payment_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    from revcycle.operators import approx
+    return approx.approx_days_to_payment_percentiles(_wh(spark, root).claim_line_fact)
+
+
+def approx_top_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
+    from revcycle.operators import approx
+    return approx.approx_top_cpt_codes(_wh(spark, root).claim_line_fact)
