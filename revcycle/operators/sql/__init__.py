@@ -41,4 +41,8 @@ def reference_sql(name: str) -> str:
             raise KeyError(name)
         body = f"SELECT * FROM {name}"
     ctes = ",\n".join(_read(layer).strip() for layer in LAYERS)
+    head = body.lstrip()
+    if head[:4].upper() == "WITH":
+        # The query's own common table expressions follow the layers'.
+        return f"WITH {ctes},\n{head[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
