@@ -388,3 +388,9 @@ def approx_days_to_payment_percentiles(spark: SparkSession, root: str) -> DataFr
 def approx_top_cpt_codes(spark: SparkSession, root: str) -> DataFrame:
     from revcycle.operators import approx
     return approx.approx_top_cpt_codes(_wh(spark, root).claim_line_fact)
+
+
+def denial_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Denial probability per fact line from a model trained on earlier service dates."""
+    from revcycle.operators import propensity
+    return propensity.denial_propensity_model(_wh(spark, root).claim_line_fact)
