@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 
 def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: Mapping[str, float],
-                      count_as: str | None = None) -> DataFrame:
+                      count_as: str | None = None, mean_as: str | None = None) -> DataFrame:
     """Continuous percentiles with linear interpolation, one row per group.
 
     For probability p over n sorted values the position is h = p * (n - 1);
     the result is v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]),
-    as a double.  NULL values are ignored.  ``count_as`` adds n.
+    as a double.  NULL values are ignored.  ``count_as`` adds n and
+    ``mean_as`` the mean.  With no groups the result is one row (NULLs when
+    there are no values); its distinct values share one window partition.
     """
     counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
               .agg(F.count(F.lit(1)).alias("_c")))
@@ -31,7 +33,7 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: M
               .withColumn("_n", F.sum("_c").over(whole))
               .withColumn("_begin", F.col("_end") - F.col("_c")))
     v = F.col(value).cast("double")
-    aggs = [F.max("_n").alias("_n")]
+    aggs = [F.max("_n").alias("_n"), (F.sum(v * F.col("_c")) / F.sum("_c")).alias("_mean")]
     for name, p in probs.items():
         h = (F.col("_n") - 1).cast("double") * F.lit(float(p))
         lo, hi = F.floor(h), F.ceil(h)
@@ -45,4 +47,6 @@ def exact_percentiles(df: DataFrame, groups: Sequence[str], value: str, probs: M
         out.append((lo_v + (h - F.floor(h)) * (hi_v - lo_v)).alias(name))
     if count_as:
         out.append(F.col("_n").alias(count_as))
+    if mean_as:
+        out.append(F.col("_mean").alias(mean_as))
     return found.select(*out)

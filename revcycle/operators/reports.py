@@ -146,12 +146,9 @@ def payment_lags(fact: DataFrame, *keep: str) -> DataFrame:
 
 def kpi_days_to_payment(fact: DataFrame) -> DataFrame:
     """Mean, median and 90th percentile of days to payment over all lines."""
-    lags = payment_lags(fact).withColumn("_all", F.lit(1))
-    avg = lags.groupBy("_all").agg(F.avg("lag").alias("avg_days_to_payment"))
-    q = exact_percentiles(lags, ["_all"], "lag", {"p50_days_to_payment": 0.5, "p90_days_to_payment": 0.9})
-    one = fact.sparkSession.range(1).select(F.lit(1).alias("_all"))
-    return (one.join(avg, "_all", "left").join(q, "_all", "left")
-            .select("avg_days_to_payment", "p50_days_to_payment", "p90_days_to_payment"))
+    q = exact_percentiles(payment_lags(fact), [], "lag", {"p50_days_to_payment": 0.5, "p90_days_to_payment": 0.9},
+                          mean_as="avg_days_to_payment")
+    return q.select("avg_days_to_payment", "p50_days_to_payment", "p90_days_to_payment")
 
 
 def kpi_eligibility_mismatch(fact: DataFrame) -> DataFrame:
