@@ -80,7 +80,7 @@ OPEN_COVERAGE_END = _dt.date(9999, 12, 31)          # open coverage end
 OPEN_VALIDITY_END = _dt.datetime(9999, 12, 31)      # open snapshot validity end
 MISSING_LOAD_TIME = _dt.datetime(1900, 1, 1)        # a load time that is absent
 COVERAGE_TEST_OPEN_END = _dt.date(2999, 12, 31)     # open end used by the coverage-flag test
-SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"   # NULL stand-in of generate_surrogate_key
+SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"   # text standing for NULL inside surrogate keys
 DENIED_STATUS = "Denied"                             # the status that counts as denied
 
 # Columns the snapshot compares to decide whether a member version changed.
