@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding by replaying the merges over a vocabulary.
 
-A text is cut into pieces by a split pattern, and every distinct new piece of a
-slice of texts is encoded at once.  An index maps each mergeable pair to the
+A text is cut into pieces by a split pattern, and all distinct new pieces of a
+slice of texts are encoded together.  An index maps each mergeable pair to the
 positions where it stands; merges are applied in rank order over all pieces
 together, and each one updates only the two neighbours it touches.  The ids of a
 text are then the ids of its pieces in a row.
@@ -33,7 +33,10 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_PIECES = 400_000
+split = regex.compile(PATTERN).findall
+_loose_space = regex.compile(r" (?!\S)").search
+
+CACHED_CHUNKS = 400_000
 
 ENCODED = "doc_id long, ids binary, decoded string"
 
@@ -118,7 +121,19 @@ class Merges:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = PATTERN) -> DataFrame:
+def chunks(text: str) -> list[str]:
+    """Cut a text where pieces end anyway, into strings that repeat often and have the same pieces alone.
+
+    A piece always starts at a space before a visible character.  A text with
+    other spaces is cut into its pieces.
+    """
+    if _loose_space(text):
+        return split(text)
+    first, *words = text.split(" ")
+    return [first, *[" " + word for word in words]]
+
+
+def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
     """One row per document: doc_id, ids (packed little-endian unsigned 32-bit integers), decoded.
 
     `documents` needs doc_id (long) and text; other columns are ignored.  A null or
@@ -131,16 +146,17 @@ def encode_texts(documents: DataFrame, ranks_path: str, pattern: str = PATTERN)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open(SparkFiles.get(name), "rb") as lines:
             merges = Merges(read_ranks(lines.read()))
-        split = regex.compile(pattern).findall
         known: dict[str, bytes] = {}
         for batch in batches:
             for part in slices(batch):
-                texts = [split(text or "") for text in part.column("text").to_pylist()]
-                if len(known) > CACHED_PIECES:
+                texts = [chunks(text or "") for text in part.column("text").to_pylist()]
+                if len(known) > CACHED_CHUNKS:
                     known.clear()
-                new = list(set().union(*texts).difference(known))
-                known.update(zip(new, merges.encode([piece.encode() for piece in new])))
-                ids = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+                new = {chunk: split(chunk) for chunk in set().union(*texts).difference(known)}
+                pieces = list(set().union(*new.values()).difference(known))
+                known.update(zip(pieces, merges.encode([piece.encode() for piece in pieces])))
+                known.update({chunk: b"".join([known[piece] for piece in own]) for chunk, own in new.items()})
+                ids = [b"".join(map(known.__getitem__, own)) for own in texts]
                 decoded = pa.array(map(merges.decode, ids), pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary()), decoded],
                                                  ["doc_id", "ids", "decoded"])
