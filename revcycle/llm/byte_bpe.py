@@ -17,9 +17,7 @@ import base64
 import hashlib
 import heapq
 import os
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -62,59 +60,81 @@ class Merges:
                 left, right = self.rank.get(token[:cut]), self.rank.get(token[cut:])
                 if left is not None and right is not None:
                     self.pairs[left * self.stride + right] = merged
-        self.byte = [self.rank[bytes([b])] for b in range(256)]
-
-    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        # The same for single bytes, as arrays; a gap merges with nothing.
+        self.byte = np.array([*(self.rank[bytes([b])] for b in range(256)), self.gap])
+        self.first = np.full((257, 257), -1)
+        for left in range(256):
+            for right in range(256):
+                self.first[left, right] = self.rank.get(bytes([left, right]), -1)
+
+    def encode(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """The ids of each piece, packed as little-endian unsigned 32-bit integers."""
-        ids = [self.gap]  # all pieces in one row with gaps around them
-        for piece in pieces:
-            known = self.rank.get(piece)
-            if known is None:
-                ids += map(self.byte.__getitem__, piece)
-            else:
-                ids.append(known)
-            ids.append(self.gap)
-        self._merge(ids)
-        row = np.array(ids, "<u4")
-        row = row[row != self.gone]
-        gaps = np.flatnonzero(row == self.gap).tolist()
-        packed = row.tobytes()
-        return [packed[4 * a + 4 : 4 * b] for a, b in zip(gaps, gaps[1:])]
-
-    def _merge(self, ids: list[int]) -> None:
-        """Apply every merge in place."""
+        ids = {piece: self.rank[piece].to_bytes(4, "little") for piece in pieces if piece in self.rank}
+        pieces = [piece for piece in pieces if piece and piece not in ids]
+        if not pieces:
+            return ids
+        ends = np.cumsum([len(piece) + 1 for piece in pieces])
+        row = np.full(ends[-1] + 1, 256)  # all pieces in one row with gaps around them
+        row[np.delete(np.arange(ends[-1]), np.append(0, ends[:-1]))] = np.frombuffer(b"".join(pieces), np.uint8)
+        merged = np.array(self._merge(row), "<u4")
+        merged = merged[merged != self.gone]
+        gaps = np.flatnonzero(merged == self.gap).tolist()
+        packed = merged.tobytes()
+        ids.update(zip(pieces, [packed[4 * a + 4 : 4 * b] for a, b in zip(gaps, gaps[1:])]))
+        return ids
+
+    def _merge(self, row: np.ndarray) -> list[int]:
+        """The ids of a row of bytes after every merge, with `gone` where a token went into its left one."""
         merge, stride, gone = self.pairs.get, self.stride, self.gone
-        after = list(range(1, len(ids) + 1))
-        before = list(range(-1, len(ids) - 1))
-        places = defaultdict(list)
-        for at, (left, right) in enumerate(pairwise(ids)):
-            if (merged := merge(left * stride + right)) is not None:
-                places[merged].append(at)
-        queue = list(places)
-        heapq.heapify(queue)
+        ids = self.byte[row].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        start = self.first[row[:-1], row[1:]]
+        best = [*start.tolist(), -1]  # what each position would merge into with the next one
+        order = np.argsort(start, kind="stable")
+        order = order[np.searchsorted(start[order], 0) :]
+        found, cuts = np.unique(start[order], return_index=True)
+        order, cuts = order.tolist(), [*cuts.tolist(), len(order)]
+        queue = found.tolist()  # the merges that can be made, lowest rank first
+        places = {rank: order[a:b] for rank, a, b in zip(queue, cuts, cuts[1:])}
+        push = heapq.heappush
         while queue:
             merged = heapq.heappop(queue)
-            waiting = sorted(places.pop(merged))
+            waiting = places.pop(merged)
+            waiting.sort()
+            base = merged * stride
             for done, at in enumerate(waiting, 1):
-                right = after[at]
-                if merge(ids[at] * stride + ids[right]) != merged:
+                if best[at] != merged:
                     continue  # another merge took one of the two
+                right = after[at]
                 ids[at], ids[right] = merged, gone
+                best[right] = -1
                 left, right = before[at], after[right]
                 after[at], before[right] = right, at
                 lower = False
-                for start, new in ((left, merge(ids[left] * stride + merged)), (at, merge(merged * stride + ids[right]))):
-                    if new is not None:
-                        if new not in places:
-                            heapq.heappush(queue, new)
-                        places[new].append(start)
-                        lower |= new <= merged
-                if lower:  # a better merge has appeared: it goes before what still waits here
-                    if done < len(waiting):
-                        if merged not in places:
-                            heapq.heappush(queue, merged)
+                best[left] = new = merge(ids[left] * stride + merged, -1)
+                if new >= 0:
+                    if new in places:
+                        places[new].append(left)
+                    else:
+                        places[new] = [left]
+                        push(queue, new)
+                    lower = new <= merged
+                best[at] = new = merge(base + ids[right], -1)
+                if new >= 0:
+                    if new in places:
+                        places[new].append(at)
+                    else:
+                        places[new] = [at]
+                        push(queue, new)
+                    lower = lower or new <= merged
+                if lower and done < len(waiting):  # a better merge has appeared: it goes before what still waits here
+                    if merged in places:
                         places[merged] += waiting[done:]
+                    else:
+                        places[merged] = waiting[done:]
+                        push(queue, merged)
                     break
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -153,8 +173,9 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
                 if len(known) > CACHED_CHUNKS:
                     known.clear()
                 new = {chunk: split(chunk) for chunk in set().union(*texts).difference(known)}
-                pieces = list(set().union(*new.values()).difference(known))
-                known.update(zip(pieces, merges.encode([piece.encode() for piece in pieces])))
+                pieces = {piece: piece.encode() for piece in set().union(*new.values()).difference(known)}
+                encoded = merges.encode(list(pieces.values()))
+                known.update({piece: encoded[own] for piece, own in pieces.items()})
                 known.update({chunk: b"".join([known[piece] for piece in own]) for chunk, own in new.items()})
                 ids = [b"".join(map(known.__getitem__, own)) for own in texts]
                 decoded = pa.array(map(merges.decode, ids), pa.binary()).cast(pa.string())
