@@ -42,7 +42,7 @@ COUNTED_WORDS = 300_000
 ROUNDS = 2
 BYTE_SHARE = 0.01
 WORDS_AT_ONCE = 20_000
-STRENGTH = 800.0
+STRENGTH = 1000.0
 
 PARTS = "doc_id long, word string, repeats long, place long, tokens long, known long, base double, score double"
 
@@ -62,6 +62,8 @@ class Pieces:
         self.hashes = np.array(sorted(hashes), np.uint64)
         self.logs = np.log([chance[hashes[h]] for h in self.hashes.tolist()])
         self.longest = max(map(len, chance))
+        self.likely = np.zeros(1 << 22, bool)  # whether any piece's hash begins with these 22 bits
+        self.likely[self.hashes >> np.uint64(42)] = True
 
     FACTOR = 0x9E3779B97F4A7C15
 
@@ -77,10 +79,11 @@ class Pieces:
             value = np.zeros(len(letters), np.uint64)
             for end in range(start + 1, min(start + self.longest, letters.shape[1]) + 1):
                 value = value * np.uint64(self.FACTOR) + letters[:, end - 1]
-                place = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
-                rows = np.flatnonzero(self.hashes[place] == value)
-                if len(rows):
-                    yield start, end, rows, place[rows]
+                rows = np.flatnonzero(self.likely[value >> np.uint64(42)])
+                place = np.minimum(np.searchsorted(self.hashes, value[rows]), len(self.hashes) - 1)
+                known = self.hashes[place] == value[rows]
+                if known.any():
+                    yield start, end, rows[known], place[known]
 
     def spelled(self, words: list[bytes], expected: np.ndarray | None = None) -> np.ndarray:
         """The log probability of each word over all its segmentations.
@@ -173,6 +176,18 @@ def fitted(pieces: Pieces, words: DataFrame) -> Pieces:
     return pieces
 
 
+def most_frequent(words: DataFrame, limit: int = FREQUENT_WORDS) -> DataFrame:
+    """The rows with the highest counts: as many whole steps of an eighth of an octave as hold at most `limit` rows."""
+    step = F.floor(8 * F.log2(F.col("count") + 1))
+    least, held = None, 0
+    for row in words.groupBy(step.alias("step")).agg(F.count("*").alias("rows")).orderBy(F.desc("step")).collect():
+        held += row.rows
+        if held > limit:
+            break
+        least = row.step
+    return words.where(step >= least) if least is not None else words.limit(0)
+
+
 def likelihood(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Score all documents, learning from those outside the held-out fold; one row per document.
 
@@ -209,7 +224,7 @@ def likelihood(documents: DataFrame, vocabulary: str) -> DataFrame:
                     ["word", "count", "base", "score"])
 
     weighed = stored(words.mapInArrow(weigh, "word string, count long, base double, score double"))
-    frequent = weighed.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = most_frequent(weighed).collect()
     hashes = words_of(pa.array([r.word for r in frequent], pa.string()), fold=True).hashes
     order = np.argsort(hashes)
     values = np.array([(r["count"] > 0, r.base, r.score) for r in frequent], float).reshape(-1, 3)[order]
