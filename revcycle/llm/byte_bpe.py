@@ -34,7 +34,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 split = regex.compile(PATTERN).findall
 _loose_space = regex.compile(r" (?!\S)").search
 
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 250_000
 
 ENCODED = "doc_id long, ids binary, decoded string"
 

@@ -41,7 +41,7 @@ FREQUENT_WORDS = 200_000
 COUNTED_WORDS = 300_000
 ROUNDS = 2
 BYTE_SHARE = 0.01
-WORDS_AT_ONCE = 20_000
+WORDS_AT_ONCE = 100_000
 STRENGTH = 1000.0
 
 PARTS = "doc_id long, word string, repeats long, place long, tokens long, known long, base double, score double"
@@ -154,6 +154,18 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = WORDS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Join small batches: the lattice is walked once for all words of a length, so more words cost little more."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def fitted(pieces: Pieces, words: DataFrame) -> Pieces:
     """Fit the pieces' probabilities to the distinct training words."""
     for _ in range(ROUNDS):
@@ -161,10 +173,8 @@ def fitted(pieces: Pieces, words: DataFrame) -> Pieces:
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             expected = np.zeros(len(shared.value.logs))
-            for batch in batches:
-                for start in range(0, batch.num_rows, WORDS_AT_ONCE):
-                    part = batch.column("word").slice(start, WORDS_AT_ONCE).cast(pa.binary())
-                    shared.value.spelled(part.to_pylist(), expected)
+            for batch in gathered(batches):
+                shared.value.spelled(batch.column("word").cast(pa.binary()).to_pylist(), expected)
             used = np.flatnonzero(expected)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(expected[used])], ["piece", "used"])
 
@@ -212,16 +222,14 @@ def likelihood(documents: DataFrame, vocabulary: str) -> DataFrame:
         return np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, WORDS_AT_ONCE):
-                part = batch.slice(start, WORDS_AT_ONCE)
-                count = part.column("count").to_numpy()
-                spelled = pieces.value.spelled(part.column("word").cast(pa.binary()).to_pylist())
-                whole = np.log(np.maximum(count - discount, 1e-300))
-                score = np.logaddexp(whole, math.log(discount * (distinct + 1)) + spelled) - math.log(total + 1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("word"), part.column("count"), pa.array(base(count)), pa.array(score / math.log(10))],
-                    ["word", "count", "base", "score"])
+        for batch in gathered(batches):
+            count = batch.column("count").to_numpy()
+            spelled = pieces.value.spelled(batch.column("word").cast(pa.binary()).to_pylist())
+            whole = np.log(np.maximum(count - discount, 1e-300))
+            score = np.logaddexp(whole, math.log(discount * (distinct + 1)) + spelled) - math.log(total + 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("word"), batch.column("count"), pa.array(base(count)), pa.array(score / math.log(10))],
+                ["word", "count", "base", "score"])
 
     weighed = stored(words.mapInArrow(weigh, "word string, count long, base double, score double"))
     frequent = most_frequent(weighed).collect()
@@ -266,6 +274,8 @@ def _scored(part: pa.RecordBatch, hashes: np.ndarray, values: np.ndarray, end: l
     none = pa.nulls(part.num_rows, pa.int64())
     sums = np.tile(np.array(end), (part.num_rows, 1))
     sums[:, 2] += np.log10(STRENGTH / (sizes + STRENGTH))
+    if not len(hashes):  # no word is frequent: one that no text holds keeps the lookups below simple
+        hashes, values = np.zeros(1, np.uint64), np.zeros((1, 3))
     if len(words.hashes):
         owner = np.repeat(np.arange(len(sizes)), sizes)
         place = np.arange(len(owner)) - words.first[owner]

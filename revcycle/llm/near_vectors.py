@@ -17,7 +17,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,7 @@ from revcycle.llm.words import mix
 
 COSINE = 0.9
 PARTS = 3
-FILTERS_PER_VECTOR = 30
+FILTERS_PER_VECTOR = 40
 
 
 def code_size(vectors: int) -> int:
@@ -42,7 +41,10 @@ def code_size(vectors: int) -> int:
 def cap_height(words: int, dimensions: int) -> float:
     """The cosine to a direction above which a random vector lies in FILTERS_PER_VECTOR filters on average."""
     share = min(0.5, FILTERS_PER_VECTOR / words**PARTS)
-    return NormalDist().inv_cdf(1 - share) / math.sqrt(dimensions)
+    heights = np.linspace(0, 1, 20_001)
+    density = (1 - heights**2) ** (max(dimensions - 3, 0) / 2)  # of one coordinate of a random unit vector
+    above = density[::-1].cumsum()[::-1] / (2 * density.sum())
+    return float(heights[np.searchsorted(-above, -share)])
 
 
 @lru_cache(maxsize=8)

@@ -333,7 +333,7 @@ def without_private_data(documents: DataFrame) -> DataFrame:
 
     found = private_spans(documents).where("size(spans) > 0").select("doc_id", "text", "spans")
     masked = found.mapInArrow(mask, "doc_id long, masked string")
-    text = F.when(F.col("text").isNotNull(), F.coalesce("masked", "text")).alias("text")
+    text = F.coalesce(masked["masked"], documents["text"]).alias("text")
     return documents.join(masked, "doc_id", "left").select(*[text if c == "text" else documents[c] for c in documents.columns])
 
 

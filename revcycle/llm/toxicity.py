@@ -31,7 +31,7 @@ SHORTEST_STEM = 4
 SHORTEST_MISSPELLED = 5
 LONGEST_STEM = 12
 CONTEXT_WORDS = 5
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 QUOTES = "\"'“”„«»‹›‘’`"
 # Words that announce another person's speech.
@@ -107,7 +107,7 @@ def learn_lexicon(rows: DataFrame) -> Lexicon:
     clean, toxic = sizes.get(0.0, 0), sizes.get(1.0, 0)
     forms = (texts.mapInArrow(count, "form string, clean long, toxic long").groupBy("form")
              .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .where((F.col("toxic") >= max(3, toxic // 200))
+             .where((F.col("toxic") >= max(5, toxic // 200))
                     & ((F.col("toxic") + 0.5) / (toxic + 1) > 20 * (F.col("clean") + 0.5) / (clean + 1))))
     rows = forms.orderBy(F.desc("toxic"), "form").limit(LEXICON_FORMS).collect()
     return Lexicon(longest_stems({r.form: r.toxic for r in rows}))

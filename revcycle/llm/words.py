@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\v\f\r"
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # Bases of the byte-level and word-level rolling hashes; 3 modulo 4 keeps
 # reordered texts apart under arithmetic modulo 2**64.
@@ -103,7 +103,7 @@ def words_of(texts: pa.Array, fold: bool = False) -> Words:
     closing[bounds[1:][bounds[1:] > 0] - 1] = True
     ends = np.flatnonzero(inside & closing) + 1
     if len(starts):
-        size = 1 << max(20, int(len(data) - 1).bit_length())
+        size = 1 << max(19, int(len(data) - 1).bit_length())
         powers, inverses = _powers(_BYTE_BASE, size)
         codes *= powers[: len(codes)]
         hashes = mix(np.add.reduceat(codes, starts) * inverses[starts])
