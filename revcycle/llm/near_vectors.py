@@ -30,7 +30,8 @@ from revcycle.llm.words import mix
 
 COSINE = 0.9
 PARTS = 3
-FILTERS_PER_VECTOR = 40
+FILTERS_PER_VECTOR = 30
+FEWEST_FILTERS = 15
 
 
 def code_size(vectors: int) -> int:
@@ -61,7 +62,7 @@ def _code(dimensions: int, words: int) -> tuple[np.ndarray, list[tuple[slice, np
 
 
 def decode(vectors: np.ndarray, words: int) -> list[np.ndarray]:
-    """For each unit vector, the numbers of all filters whose cap holds it."""
+    """For each unit vector, the numbers of all filters whose cap holds it, at least FEWEST_FILTERS."""
     rotation, parts = _code(vectors.shape[1], words)
     turned = vectors @ rotation
     scores = [turned[:, at] @ book.T for at, book in parts]
@@ -70,19 +71,24 @@ def decode(vectors: np.ndarray, words: int) -> list[np.ndarray]:
     rest = best[::-1].cumsum(axis=0)[::-1]  # the most that this part and those after it can add
     found = []
     for k in range(len(vectors)):
-        sums, numbers = np.zeros(1), np.zeros(1, np.int64)
-        for part, score in enumerate(scores):
-            after = rest[part + 1, k] if part + 1 < len(scores) else 0.0
-            own = np.flatnonzero(score[k] >= need - after - sums.max())
-            joined = sums[:, None] + score[k, own][None, :]
-            a, b = np.nonzero(joined >= need - after)
-            sums, numbers = joined[a, b], numbers[a] * words + own[b]
-            if not len(sums):
-                break
+        height, numbers = need, np.zeros(0, np.int64)
+        while len(numbers) < FEWEST_FILTERS:  # a vector far from all directions takes lower caps
+            numbers = _above(height, [score[k] for score in scores], rest[:, k], words)
+            height -= 0.04 * need
         found.append(numbers)
     return found
 
 
+def _above(height: float, scores: list[np.ndarray], rest: np.ndarray, words: int) -> np.ndarray:
+    """The filters whose parts' scores add up to at least `height`."""
+    sums, numbers = np.zeros(1), np.zeros(1, np.int64)
+    for score, after in zip(scores, [*rest[1:], 0.0]):
+        joined = sums[:, None] + score[None, :]
+        a, b = np.nonzero(joined >= height - after)
+        sums, numbers = joined[a, b], numbers[a] * words + b
+    return numbers
+
+
 def _units(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers and unit vectors, for each length of vector in the batch."""
     vectors = batch.column("embedding")
