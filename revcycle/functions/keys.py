@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from revcycle.functions.times import timestamp_text
 from revcycle.schemas import SURROGATE_NULL
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -21,10 +22,10 @@ def as_text(df: DataFrame, name: str) -> Column:
     """
     dtype = df.schema[name].dataType
     c = F.col(name)
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        return timestamp_text(c)
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(c, TIMESTAMP_TEXT)
-    if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")
 
 

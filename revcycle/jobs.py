@@ -13,10 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcycle.functions.times import moment
 from revcycle.operators import (coverage, history, incremental, latest, lifecycle, quality, remits,
                                 reports, snapshot, staging)
 from revcycle.plans.warehouse import Warehouse, warehouse_for
-from revcycle.sources.tables import read_feeds
+from revcycle.sources.tables import publish_table, read_feeds
 
 LOAD_SPLIT = _dt.datetime(2024, 1, 1)
 
@@ -283,7 +284,9 @@ def check_remit_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quality_report(_relations(_wh(spark, root)))
+    """Violations per declared test; each run's report is stored in a folder of its own."""
+    report = quality.quality_report(_relations(_wh(spark, root)))
+    return spark.read.parquet(publish_table(report, _scratch(spark, "quality-report")))
 
 
 def duplicate_key_values(spark: SparkSession, root: str) -> DataFrame:
@@ -312,7 +315,7 @@ def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
 def upsert_by_key(spark: SparkSession, root: str, split: _dt.datetime = LOAD_SPLIT) -> DataFrame:
     """Merge the latest lines loaded from ``split`` on into those loaded before it."""
     lines = staging.stage_claim_lines(read_feeds(spark, root).claim_lines)
-    cut = F.col("_ingested_at") < F.lit(split)
+    cut = F.col("_ingested_at") < moment(split)
     previous = latest.latest_claim_lines(history.claim_line_history(None, lines.where(cut)))
     batch = latest.latest_claim_lines(history.claim_line_history(None, lines.where(~cut)))
     merged = incremental.upsert(previous, batch, ["claim_id", "line_num"], check_unique=True)
@@ -323,7 +326,7 @@ def upsert_by_key(spark: SparkSession, root: str, split: _dt.datetime = LOAD_SPL
 def watermark_filter(spark: SparkSession, root: str, split: _dt.datetime = LOAD_SPLIT) -> DataFrame:
     """Eligibility rows loaded strictly after the high-water mark of rows stored before ``split``."""
     elig = read_feeds(spark, root).eligibility
-    stored = elig.where(F.col("_ingested_at") < F.lit(split))
+    stored = elig.where(F.col("_ingested_at") < moment(split))
     return incremental.newer_than_watermark(elig, stored, "_ingested_at").select(
         "member_id", "plan_id", "payer_id", "coverage_start", "coverage_end", "source_file", "_ingested_at")
 
@@ -355,19 +358,21 @@ def _previous_state(spark: SparkSession, root: str, since: _dt.datetime) -> Ware
 
 def refresh_enriched_incremental(spark: SparkSession, root: str,
                                  since: _dt.datetime = REFRESH_SINCE) -> DataFrame:
-    """Enriched lines as of ``since``, refreshed with every later load."""
+    """Enriched lines as of ``since``, refreshed with every later load and stored as a new version."""
     from revcycle.plans.refresh import refresh_enriched
     previous = _previous_state(spark, root, since).enriched_claim_lines
-    out = refresh_enriched(previous, _wh(spark, root), since)
+    stored = publish_table(refresh_enriched(previous, _wh(spark, root), since), _scratch(spark, "enriched"))
+    out = spark.read.parquet(stored)
     return out.select("claim_id", "line_num", "member_id", "payer_id", "plan_id", "allowed_amount", "paid_amount",
                       "adjustment_amount", "latest_denial_code", "last_remit_dt", "denial_flag", "_ingested_at_hwm")
 
 
 def refresh_fact_incremental(spark: SparkSession, root: str, since: _dt.datetime = REFRESH_SINCE) -> DataFrame:
-    """Claim-line fact as of ``since``, refreshed with every later load."""
+    """Claim-line fact as of ``since``, refreshed with every later load and stored as a new version."""
     from revcycle.plans.refresh import refresh_fact
     previous = _previous_state(spark, root, since).claim_line_fact
-    out = refresh_fact(previous, _wh(spark, root), since)
+    stored = publish_table(refresh_fact(previous, _wh(spark, root), since), _scratch(spark, "fact"))
+    out = spark.read.parquet(stored)
     return out.select("claim_id", "line_num", "member_id", "payer_id", "plan_id", "claim_status", "billed_amount",
                       "paid_amount_claim", "paid_amount_final", "latest_denial_code_final", "last_remit_dt_final",
                       "e_sk")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revcycle.functions.joins import lookup_join, split_null_keys, with_null_columns
 from revcycle.functions.measures import MONEY
+from revcycle.functions.times import moment
 from revcycle.schemas import MISSING_LOAD_TIME
 
 ENRICHED_COLUMNS = (
@@ -88,7 +89,7 @@ def enrich_claim_lines(lines_latest: DataFrame, headers_latest: DataFrame, elig_
     resp = F.when(diff < 0, F.lit(0).cast(MONEY)).otherwise(diff)
     code = F.col("latest_denial_code")
     denial = F.when((paid == 0) & code.isNotNull() & (code != ""), 1).otherwise(0)
-    floor = F.lit(MISSING_LOAD_TIME).cast("timestamp_ntz")
+    floor = moment(MISSING_LOAD_TIME)
     hwm = F.greatest(F.coalesce("_line_ingested_at", floor), F.coalesce("_hdr_ingested_at", floor),
                      F.coalesce("_elig_ingested_at", floor))
     return df.select(

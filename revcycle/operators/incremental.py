@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcycle.functions.times import moment
 from revcycle.schemas import MISSING_LOAD_TIME
 
 
@@ -29,7 +30,7 @@ def newer_than_watermark(batch: DataFrame, previous: DataFrame | None, col: str
     """
     if previous is None:
         return batch
-    return batch.where(F.col(col) > F.lit(high_water_mark(previous, col)))
+    return batch.where(F.col(col) > moment(high_water_mark(previous, col)))
 
 
 def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: bool):

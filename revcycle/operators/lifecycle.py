@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcycle.functions.times import moment
 from revcycle.operators.latest import latest_claim_headers
 
 
@@ -25,7 +26,7 @@ def claim_status_transitions(header_history: DataFrame) -> DataFrame:
 
 def claim_headers_as_of(header_history: DataFrame, as_of_load: _dt.datetime) -> DataFrame:
     """Latest header per claim as it stood at load time ``as_of_load`` (time travel)."""
-    known = header_history.where(F.col("_ingested_at") <= F.lit(as_of_load).cast("timestamp_ntz"))
+    known = header_history.where(F.col("_ingested_at") <= moment(as_of_load))
     return latest_claim_headers(known)
 
 

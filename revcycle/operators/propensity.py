@@ -4,7 +4,7 @@ A logistic regression (Spark ML) over hashed categorical features (procedure
 and diagnosis codes, provider specialty, payer, product type, claim type,
 place of service, coverage flag) and numeric ones (units, billed amount).
 It trains on lines served before a cut-off date and scores every line, so
-the later lines are an honest hold-out.  Feature hashing keeps the model
+the later lines, and those without a service date, are an honest hold-out.  Feature hashing keeps the model
 size fixed however many codes appear; training is distributed by Spark ML.
 """
 
@@ -30,7 +30,7 @@ CUTOFF = _dt.date(2024, 7, 1)
 
 def denial_features(fact: DataFrame) -> DataFrame:
     """Model input per line: label (denied by status or code), features, split by service date."""
-    return fact.where(F.col("service_from").isNotNull()).select(
+    return fact.select(
         "claim_id", "line_num", "service_from",
         *[F.coalesce(F.col(c).cast("string"), F.lit("?")).alias(c) for c in CATEGORICAL if c != "in_coverage"],
         F.col("in_coverage_at_service").cast("string").alias("in_coverage"),

@@ -45,7 +45,8 @@ def check_coverage_flag(fact: DataFrame) -> DataFrame:
     """Lines flagged in coverage whose service date is outside the coverage range."""
     day = F.to_date("service_from")
     end = F.coalesce("coverage_end", F.lit(COVERAGE_TEST_OPEN_END))
-    bad = (F.col("in_coverage_at_service") == 1) & ((day < F.col("coverage_start")) | (day > end))
+    known = F.col("service_from").isNotNull() & F.col("coverage_start").isNotNull()
+    bad = known & (F.col("in_coverage_at_service") == 1) & ((day < F.col("coverage_start")) | (day > end))
     return fact.where(bad).select("claim_id", "line_num", "service_from", "coverage_start", "coverage_end",
                                   "in_coverage_at_service")
 

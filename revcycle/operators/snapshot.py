@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from revcycle.functions.joins import lookup_join
 from revcycle.functions.keys import surrogate_key
 from revcycle.functions.ordering import latest_per_key
+from revcycle.functions.times import moment
 from revcycle.schemas import MEMBER_KEY, OPEN_COVERAGE_END, OPEN_VALIDITY_END, SNAPSHOT_TRACKED
 
 SNAPSHOT_COLUMNS = (
@@ -73,7 +74,7 @@ def apply_snapshot_batch(previous: DataFrame | None, batch_staged: DataFrame, ru
     body = batch_staged.drop("first_name", "last_name")
     batch = latest_per_key(body, list(MEMBER_KEY), DAILY_ORDER)
     batch = batch.withColumn("e_sk", surrogate_key(batch, MEMBER_KEY))
-    run = F.lit(run_at).cast("timestamp_ntz")
+    run = moment(run_at)
     fresh = batch.select(*SNAPSHOT_COLUMNS).withColumn("valid_from", run).withColumn(
         "valid_to", F.lit(None).cast("timestamp_ntz"))
     if previous is None:
@@ -108,7 +109,7 @@ def member_dimension(snapshot: DataFrame) -> DataFrame:
         e_sk.alias("e_sk"), "member_id", "payer_id", "plan_id", "plan_name", "product_type",
         "metal_tier", "member_group_id", "subscriber_id", "dob", "gender", "address_zip", "state",
         F.col("valid_from").alias("scd_valid_from"),
-        F.coalesce("valid_to", F.lit(OPEN_VALIDITY_END).cast("timestamp_ntz")).alias("scd_valid_to"),
+        F.coalesce("valid_to", moment(OPEN_VALIDITY_END)).alias("scd_valid_to"),
         F.col("valid_to").isNull().alias("is_current"),
         F.col("coverage_start").alias("cov_valid_from"),
         F.coalesce("coverage_end", F.lit(OPEN_COVERAGE_END)).alias("cov_valid_to"),

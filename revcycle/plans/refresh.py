@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.functions.joins import lookup_join
+from revcycle.functions.times import moment
 from revcycle.operators import enrich, fact, incremental
 from revcycle.plans.warehouse import Warehouse
 
@@ -23,7 +24,7 @@ LINE_KEY = ["claim_id", "line_num"]
 
 
 def _since(col: str, since: _dt.datetime):
-    return F.col(col) >= F.lit(since).cast("timestamp_ntz")
+    return F.col(col) >= moment(since)
 
 
 def _semi(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
@@ -69,7 +70,7 @@ def refresh_enriched(previous: DataFrame, wh: Warehouse, since: _dt.datetime,
 
 def affected_by_dimension(wh: Warehouse, since: _dt.datetime, enriched: DataFrame) -> DataFrame:
     """Line keys of member keys that gained a dimension version on or after ``since``'s day."""
-    day = F.lit(since).cast("date").cast("timestamp_ntz")
+    day = moment(since).cast("date").cast("timestamp_ntz")
     members = (wh.member_dimension.where(F.col("scd_valid_from") >= day)
                .select("member_id", "payer_id", "plan_id").distinct())
     return enriched.join(members, ["member_id", "payer_id", "plan_id"], "left_semi").select(*LINE_KEY)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcycle.functions.times import moment
 from revcycle.schemas import raw_schema
 
 
@@ -33,7 +34,7 @@ class Feeds:
 
     def loaded_before(self, ts) -> "Feeds":
         """The feeds as they stood before load time ``ts`` (lookups unchanged)."""
-        cut = F.col("_ingested_at") < F.lit(ts)
+        cut = F.col("_ingested_at") < moment(ts)
         return Feeds(self.eligibility.where(cut), self.claim_headers.where(cut),
                      self.claim_lines.where(cut), self.remits.where(cut),
                      self.providers, self.payers)

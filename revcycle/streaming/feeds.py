@@ -8,20 +8,22 @@ off, and publishes updates through the changelog sink.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.operators import history, latest, remits, staging
 from revcycle.schemas import raw_schema
 from revcycle.streaming.changelog import current_state, write_changes
+from revcycle.streaming.ingest import EVERY_FILE
 
 
 def feed_stream(spark: SparkSession, feed: str, source: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a raw table under ``source`` (``source/*/*.parquet``)."""
-    r = spark.readStream.schema(raw_schema(feed))
+    """Stream the Parquet files of a raw table under ``source`` at any depth, however old."""
+    r = spark.readStream.schema(raw_schema(feed)).options(**EVERY_FILE, pathGlobFilter="*.parquet")
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(f"{source.rstrip('/')}/*/*.parquet")
+    return r.parquet(source)
 
 
 def _run(query_df: DataFrame, out: str, checkpoint: str, mode: str = "update") -> None:
@@ -34,13 +36,11 @@ def _run(query_df: DataFrame, out: str, checkpoint: str, mode: str = "update") -
 
 def _stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     """Rows a changelog holds from batches before ``batch_id`` (None when there are none)."""
-    import os
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.isdir(local):
-        return None
     try:
         df = spark.read.parquet(path)
-    except Exception:  # no batch written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return df.where(F.col("_batch") < batch_id).drop("_batch")
 

@@ -17,11 +17,15 @@ from revcycle.schemas import business_schema
 from revcycle.sources.files import EMPTY_AS_NULL, FEED_FOLDERS, _text_schema, _typed, stamp_lineage
 
 
-def landing_stream(spark: SparkSession, feed: str, root: str, pattern: str = "*/*/*") -> DataFrame:
-    """Typed stream of a feed's landing files (``root/<feed folder>/<pattern>``)."""
+# A file source forgets files much older than the newest one it has seen, unless told to wait for them.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
+
+def landing_stream(spark: SparkSession, feed: str, root: str) -> DataFrame:
+    """Typed stream of a feed's landing files at any depth below ``root/<feed folder>``."""
     schema = business_schema(feed)
-    path = f"{root.rstrip('/')}/{FEED_FOLDERS[feed]}/{pattern}"
-    reader = spark.readStream.schema(_text_schema(schema)).option("mode", "FAILFAST")
+    path = f"{root.rstrip('/')}/{FEED_FOLDERS[feed]}"
+    reader = spark.readStream.schema(_text_schema(schema)).option("mode", "FAILFAST").options(**EVERY_FILE)
     if feed == "claim_headers":
         text = reader.json(path)
     else:
