@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding by replaying the merges over a vocabulary.
 
 A text is cut into pieces by a split pattern, and all distinct new pieces of a
-slice of texts are encoded together.  An index maps each mergeable pair to the
-positions where it stands; merges are applied in rank order over all pieces
+slice of texts are encoded together.  An index maps mergeable pairs, by rank, to
+the positions where they stand; merges are applied in rank order over all pieces
 together, and each one updates only the two neighbours it touches.  The ids of a
 text are then the ids of its pieces in a row.
 
@@ -35,6 +35,9 @@ split = regex.compile(PATTERN).findall
 _loose_space = regex.compile(r" (?!\S)").search
 
 CACHED_CHUNKS = 250_000
+SLICE_BYTES = 1 << 21
+BANDS = 24
+LONG_PIECE = 64
 
 ENCODED = "doc_id long, ids binary, decoded string"
 
@@ -53,89 +56,110 @@ class Merges:
         self.rank = {token: rank for rank, token in enumerate(tokens)}
         # Two values that are no token: between pieces, and where a token was merged into its left one.
         self.gap, self.gone = len(tokens), len(tokens) + 1
+        self.none = len(tokens)  # the rank of a pair that can't merge
         self.stride = len(tokens) + 2
-        self.pairs = {}  # left * stride + right -> the token they merge into
+        pairs = {}  # left * stride + right -> the token they merge into
         for token, merged in self.rank.items():
             for cut in range(1, len(token)):
                 left, right = self.rank.get(token[:cut]), self.rank.get(token[cut:])
                 if left is not None and right is not None:
-                    self.pairs[left * self.stride + right] = merged
-        # The same for single bytes, as arrays; a gap merges with nothing.
+                    pairs[left * self.stride + right] = merged
+        self.pairs = np.array(sorted(pairs), np.int64)
+        self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int64)
         self.byte = np.array([*(self.rank[bytes([b])] for b in range(256)), self.gap])
-        self.first = np.full((257, 257), -1)
-        for left in range(256):
-            for right in range(256):
-                self.first[left, right] = self.rank.get(bytes([left, right]), -1)
 
     def encode(self, pieces: list[bytes]) -> dict[bytes, bytes]:
         """The ids of each piece, packed as little-endian unsigned 32-bit integers."""
         ids = {piece: self.rank[piece].to_bytes(4, "little") for piece in pieces if piece in self.rank}
         pieces = [piece for piece in pieces if piece and piece not in ids]
+        # A pass makes one merge in each piece, so a long piece would need many of them.
+        ids.update((piece, self._replay_one(piece)) for piece in pieces if len(piece) > LONG_PIECE)
+        pieces = [piece for piece in pieces if len(piece) <= LONG_PIECE]
         if not pieces:
             return ids
         ends = np.cumsum([len(piece) + 1 for piece in pieces])
         row = np.full(ends[-1] + 1, 256)  # all pieces in one row with gaps around them
         row[np.delete(np.arange(ends[-1]), np.append(0, ends[:-1]))] = np.frombuffer(b"".join(pieces), np.uint8)
-        merged = np.array(self._merge(row), "<u4")
+        merged = self._replay(self.byte[row])
         merged = merged[merged != self.gone]
         gaps = np.flatnonzero(merged == self.gap).tolist()
-        packed = merged.tobytes()
+        packed = merged.astype("<u4").tobytes()
         ids.update(zip(pieces, [packed[4 * a + 4 : 4 * b] for a, b in zip(gaps, gaps[1:])]))
         return ids
 
-    def _merge(self, row: np.ndarray) -> list[int]:
-        """The ids of a row of bytes after every merge, with `gone` where a token went into its left one."""
-        merge, stride, gone = self.pairs.get, self.stride, self.gone
-        ids = self.byte[row].tolist()
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        start = self.first[row[:-1], row[1:]]
-        best = [*start.tolist(), -1]  # what each position would merge into with the next one
-        order = np.argsort(start, kind="stable")
-        order = order[np.searchsorted(start[order], 0) :]
-        found, cuts = np.unique(start[order], return_index=True)
-        order, cuts = order.tolist(), [*cuts.tolist(), len(order)]
-        queue = found.tolist()  # the merges that can be made, lowest rank first
-        places = {rank: order[a:b] for rank, a, b in zip(queue, cuts, cuts[1:])}
-        push = heapq.heappush
-        while queue:
-            merged = heapq.heappop(queue)
-            waiting = places.pop(merged)
-            waiting.sort()
-            base = merged * stride
-            for done, at in enumerate(waiting, 1):
-                if best[at] != merged:
-                    continue  # another merge took one of the two
-                right = after[at]
-                ids[at], ids[right] = merged, gone
-                best[right] = -1
-                left, right = before[at], after[right]
-                after[at], before[right] = right, at
-                lower = False
-                best[left] = new = merge(ids[left] * stride + merged, -1)
-                if new >= 0:
-                    if new in places:
-                        places[new].append(left)
-                    else:
-                        places[new] = [left]
-                        push(queue, new)
-                    lower = new <= merged
-                best[at] = new = merge(base + ids[right], -1)
-                if new >= 0:
-                    if new in places:
-                        places[new].append(at)
-                    else:
-                        places[new] = [at]
-                        push(queue, new)
-                    lower = lower or new <= merged
-                if lower and done < len(waiting):  # a better merge has appeared: it goes before what still waits here
-                    if merged in places:
-                        places[merged] += waiting[done:]
-                    else:
-                        places[merged] = waiting[done:]
-                        push(queue, merged)
+    def _merges_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What each pair of tokens merges into, or `none`."""
+        pairs = left * self.stride + right
+        place = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == pairs, self.merged[place], self.none)
+
+    def _replay(self, ids: np.ndarray) -> np.ndarray:
+        """Merge a row of pieces; `gone` stands where a token went into its left one.
+
+        The index keeps the positions of each pair under a band of neighbouring ranks.
+        Bands are replayed in order.  Pieces don't touch each other, so a pass over a
+        band makes the next merge of every piece that has one there.
+        """
+        piece = np.cumsum(ids == self.gap)
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        best = np.append(self._merges_of(ids[:-1], ids[1:]), self.none)  # the merge of each position with the next one
+        index: list[list[np.ndarray]] = [[] for _ in range(BANDS + 1)]
+        width = -(-self.none // BANDS)
+
+        def enter(places: np.ndarray, least: int) -> None:
+            """Put positions into the index; a merge that comes before the present band goes first in it."""
+            band = np.maximum(best[places] // width, least)
+            order = np.argsort(band.astype(np.uint8), kind="stable")
+            cuts = np.searchsorted(band[order], np.arange(least, BANDS + 1))
+            places = places[order]
+            for k, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist()), least):
+                if a < b:
+                    index[k].append(places[a:b])
+
+        enter(np.flatnonzero(best < self.none), 0)
+        for band in range(BANDS):
+            while index[band]:
+                places = np.sort(np.concatenate(index[band]))
+                index[band] = []
+                places = places[best[places] < min((band + 1) * width, self.none)]  # others were merged away
+                if not len(places):
                     break
+                # The lowest rank of each piece, the leftmost of equal ones.
+                owner = piece[places]
+                first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+                at = np.minimum.reduceat(best[places] << 40 | places, first) & ((1 << 40) - 1)
+                right = after[at]
+                left, following = before[at], after[right]
+                ids[at], ids[right], best[right] = best[at], self.gone, self.none
+                after[at], before[following] = following, at
+                best[left] = self._merges_of(ids[left], ids[at])
+                best[at] = self._merges_of(ids[at], ids[following])
+                if len(first) < len(places):
+                    index[band].append(places)
+                touched = np.concatenate([left, at])
+                enter(touched[best[touched] < self.none], band)
         return ids
 
+    def _replay_one(self, piece: bytes) -> bytes:
+        """The packed ids of one long piece, merge by merge from a queue of ranks and positions."""
+        tokens: list[bytes | None] = [piece[k : k + 1] for k in range(len(piece))]
+        after, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece) - 1))
+        queue = [(self.rank[piece[k : k + 2]], k, piece[k : k + 2]) for k in range(len(piece) - 1) if piece[k : k + 2] in self.rank]
+        heapq.heapify(queue)
+        while queue:
+            _, at, merged = heapq.heappop(queue)
+            right = after[at]
+            if tokens[at] is None or right == len(piece) or tokens[at] + tokens[right] != merged:
+                continue  # another merge took one of the two
+            tokens[at], tokens[right] = merged, None
+            after[at] = following = after[right]
+            if following < len(piece):
+                before[following] = at
+            for a, b in ((before[at], at), (at, following)):
+                if a >= 0 and b < len(piece) and (both := tokens[a] + tokens[b]) in self.rank:
+                    heapq.heappush(queue, (self.rank[both], a, both))
+        return np.array([self.rank[t] for t in tokens if t is not None], "<u4").tobytes()
+
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -168,7 +192,7 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
             merges = Merges(read_ranks(lines.read()))
         known: dict[str, bytes] = {}
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 texts = [chunks(text or "") for text in part.column("text").to_pylist()]
                 if len(known) > CACHED_CHUNKS:
                     known.clear()
