@@ -27,6 +27,7 @@ from revcycle.llm.words import Words, slices, windows, words_of
 
 PASSAGE_WORDS = 64
 PASSAGE_STEP = 32
+PASSAGES_AT_ONCE = 256
 SCORE_SHARE = 0.5
 OVERLAP = 0.6
 SHINGLE_WORDS = 5
@@ -70,18 +71,22 @@ class Index:
         self.blocks = blocks
         self.halves = [_halves(words, k) for k in range(len(ids))]
 
-    def candidates(self, terms: np.ndarray, passage: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, terms: np.ndarray, passage: np.ndarray, passages: int) -> Iterator[tuple[int, int]]:
         """Pairs of passage and block whose bound reaches the block's least threshold.
 
-        `terms` are numbers of index terms, each once per passage, and `passage` is where each stands.
+        `terms` are numbers of index terms, each once per passage, and `passage`, which rises, is where each
+        stands.  A few passages at a time are summed, so that a long text takes no more memory than a short one.
         """
-        sizes = np.diff(self.cell_bounds)[terms]
-        starts = np.repeat(self.cell_bounds[terms] - np.cumsum(sizes) + sizes, sizes)
-        cells = starts + np.arange(sizes.sum())
-        key = np.repeat(passage, sizes) * self.blocks + self.cell_block[cells]
-        most = np.bincount(key, self.cell_most[cells], passages * self.blocks)
-        hit = np.flatnonzero(most.reshape(passages, self.blocks) >= self.block_least[None, :] - 1e-9)
-        return hit // self.blocks, hit % self.blocks
+        for low in range(0, passages, PASSAGES_AT_ONCE):
+            count = min(PASSAGES_AT_ONCE, passages - low)
+            own = slice(*np.searchsorted(passage, [low, low + count]))
+            sizes = np.diff(self.cell_bounds)[terms[own]]
+            starts = np.repeat(self.cell_bounds[terms[own]] - np.cumsum(sizes) + sizes, sizes)
+            cells = starts + np.arange(sizes.sum())
+            key = np.repeat(passage[own] - low, sizes) * self.blocks + self.cell_block[cells]
+            most = np.bincount(key, self.cell_most[cells], count * self.blocks)
+            hit = np.flatnonzero(most.reshape(count, self.blocks) >= self.block_least[None, :] - 1e-9)
+            yield from zip((low + hit // self.blocks).tolist(), (hit % self.blocks).tolist())
 
     def search(self, terms: np.ndarray, block: int) -> list[tuple[int, float]]:
         """The items of a block that reach their threshold for these terms, by WAND."""
@@ -150,7 +155,7 @@ def _found(part: pa.RecordBatch, index: Index) -> Iterator[tuple[int, int, float
     passage, terms = key // len(index.terms), key % len(index.terms)
     bounds = np.searchsorted(passage, np.arange(len(text) + 1))
     best: dict[tuple[int, int], float] = {}
-    for p, block in zip(*map(np.ndarray.tolist, index.candidates(terms, passage, len(text)))):
+    for p, block in index.candidates(terms, passage, len(text)):
         for item, score in index.search(terms[bounds[p] : bounds[p + 1]], block):
             pair = int(text[p]), item
             best[pair] = max(score, best.get(pair, 0.0))
