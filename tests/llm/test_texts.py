@@ -56,6 +56,16 @@ def test_a_better_merge_goes_first():
     assert np.frombuffer(merges.encode([b"abcdcd"])[b"abcdcd"], "<u4").tolist() == [97, 256, 257]
 
 
+def test_long_pieces_merge_like_short_ones(tokenizers):
+    with open(os.path.join(tokenizers, RANKS_FILE), "rb") as lines:
+        merges = Merges(read_ranks(lines.read()))
+    pick = random.Random(5)
+    pieces = {bytes(pick.choices(b"aehtn ", k=k)) for k in range(2, 60) for _ in range(20)} | {b"a" * k for k in range(1, 60)}
+    ids = merges.encode(list(pieces))
+    assert all(ids[piece] == merges._replay_one(piece) for piece in pieces if piece not in merges.rank)
+    assert merges.decode(merges.encode([b"ha" * 5000])[b"ha" * 5000]) == b"ha" * 5000
+
+
 def test_contamination(spark):
     items = [prose(1000 + k, 25 + k) for k in range(40)] + [None, "", "  "]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
