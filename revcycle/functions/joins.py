@@ -31,19 +31,21 @@ def any_null(cols: Sequence[str]):
     return cond
 
 
-def split_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose keys are all set, and rows with a NULL key part.
-
-    A NULL key never matches an equi-join, but a shuffle still sends every
-    such row to one reducer.  Joining only the first part and adding the
-    second back with NULL lookup columns keeps that reducer from becoming hot.
+def join_candidates(df: DataFrame, candidates: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str,
+                    spread: Sequence[str]) -> DataFrame:
+    """Add ``name``: all candidates of a row's key as one array of structs, greatest first, or NULL.
+
+    Every row of ``df`` stays one row, so the best candidate is picked from the
+    array, without a window over the key, and Spark may split a hot key's rows
+    over several tasks.  A NULL key part matches nothing; such rows are dealt
+    by ``spread`` instead of all meeting in one task.  A key's candidates must
+    be few, like the plans or versions of one member.
     """
-    nulls = any_null(keys)
-    return df.where(~nulls), df.where(nulls)
-
-
-def with_null_columns(df: DataFrame, like: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``names`` as typed NULL columns, typed as in ``like``."""
-    for n in names:
-        df = df.withColumn(n, F.lit(None).cast(like.schema[n].dataType))
-    return df
+    lists = (candidates.where(~any_null(keys)).groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys])
+             .agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias(name),
+                  F.min(F.lit(0).cast("long")).alias("_key_deal")))
+    df = df.withColumn("_deal", F.when(any_null(keys), F.xxhash64(*spread)).otherwise(0))
+    match = F.col("_deal") == F.col("_key_deal")
+    for k in keys:
+        match = match & (F.col(k) == F.col(f"_key_{k}"))
+    return df.join(lists, match, "left").drop("_deal", "_key_deal", *[f"_key_{k}" for k in keys])

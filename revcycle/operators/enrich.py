@@ -3,17 +3,17 @@ coverage, remit totals, provider attributes and derived measures.
 
 Join order follows the partitioning: latest lines and remit totals are both
 keyed by (claim_id, line_num), so they join without a new shuffle; the header
-join re-keys by claim_id; eligibility is joined per (member, payer) with
-NULL-keyed lines kept out of the shuffle; the provider lookup is broadcast
+join re-keys by claim_id; eligibility is joined as one array of plans per
+(member, payer), so no line is multiplied; the provider lookup is broadcast
 after a row-count check.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.functions.joins import lookup_join, split_null_keys, with_null_columns
+from revcycle.functions.joins import join_candidates, lookup_join
 from revcycle.functions.measures import MONEY
 from revcycle.functions.times import moment
 from revcycle.schemas import MISSING_LOAD_TIME
@@ -27,7 +27,8 @@ ENRICHED_COLUMNS = (
     "paid_amount", "adjustment_amount", "latest_denial_code", "last_remit_dt",
     "patient_responsibility_est", "denial_flag", "source_filename", "_ingested_at_hwm",
 )
-_ELIG_COLS = ("plan_id", "product_type", "coverage_start", "coverage_end", "_elig_ingested_at")
+# In order of preference among the plans of one payer.
+_PLAN_FIELDS = ("_elig_ingested_at", "coverage_start", "plan_id", "product_type", "coverage_end")
 
 
 def provider_lookup(providers: DataFrame) -> DataFrame:
@@ -44,20 +45,15 @@ def attach_eligibility(lines: DataFrame, elig_latest: DataFrame, ambiguous: str
     the plan covering the service date, then the latest load, the latest
     coverage start, the greatest plan_id.  ``"keep"`` returns every match.
     """
-    e = elig_latest.select("member_id", "payer_id", "plan_id", "product_type", "coverage_start",
-                           "coverage_end", F.col("_ingested_at").alias("_elig_ingested_at"))
-    keyed, unkeyed = split_null_keys(lines, ["member_id", "payer_id"])
-    joined = keyed.join(e, ["member_id", "payer_id"], "left")
+    e = elig_latest.withColumnRenamed("_ingested_at", "_elig_ingested_at")
+    df = join_candidates(lines, e, ["member_id", "payer_id"], _PLAN_FIELDS, "_plans", ["claim_id", "line_num"])
     if ambiguous == "pick":
         day = F.to_date("service_from")
-        covers = F.coalesce((F.col("coverage_start") <= day) & (day <= F.col("coverage_end")), F.lit(False))
-        # Partitioning by the join keys plus the line key reuses the join's
-        # shuffle: each line belongs to exactly one (member, payer).
-        w = Window.partitionBy("member_id", "payer_id", "claim_id", "line_num").orderBy(
-            covers.desc(), F.col("_elig_ingested_at").desc_nulls_last(),
-            F.col("coverage_start").desc_nulls_last(), F.col("plan_id").desc_nulls_last())
-        joined = joined.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
-    return joined.unionByName(with_null_columns(unkeyed, e, _ELIG_COLS))
+        covering = F.filter("_plans", lambda p: (p["coverage_start"] <= day) & (day <= p["coverage_end"]))
+        plan = F.coalesce(F.get(covering, F.lit(0)), F.get("_plans", F.lit(0)))
+    else:
+        plan = F.explode_outer("_plans")
+    return df.withColumn("_plan", plan).select(*lines.columns, "_plan.*")
 
 
 def enrich_claim_lines(lines_latest: DataFrame, headers_latest: DataFrame, elig_latest: DataFrame,

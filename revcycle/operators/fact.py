@@ -4,10 +4,10 @@ date of service."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.functions.joins import split_null_keys, with_null_columns
+from revcycle.functions.joins import join_candidates
 from revcycle.schemas import MEMBER_KEY
 
 FACT_COLUMNS = (
@@ -63,21 +63,12 @@ def attach_member_version(df: DataFrame, dimension: DataFrame, ambiguous: str =
     (an address change keeps the coverage), ``"pick"`` keeps the one with the
     greatest scd_valid_from; ``"keep"`` returns them all.
     """
-    d = dimension.select(*[F.col(k).alias(f"_d_{k}") for k in MEMBER_KEY], F.col("e_sk"),
-                         "cov_valid_from", "cov_valid_to", F.col("scd_valid_from").alias("_d_from"))
-    keyed, unkeyed = split_null_keys(df, list(MEMBER_KEY))
+    df = join_candidates(df, dimension, MEMBER_KEY, ["scd_valid_from", "e_sk", "cov_valid_from", "cov_valid_to"],
+                         "_versions", ["claim_id", "line_num"])
     day = F.to_date("service_from")
-    cond = None
-    for k in MEMBER_KEY:
-        e = keyed[k] == d[f"_d_{k}"]
-        cond = e if cond is None else cond & e
-    cond = cond & (day >= d["cov_valid_from"]) & (day <= d["cov_valid_to"])
-    joined = keyed.join(d, cond, "left")
-    if ambiguous == "pick":
-        w = Window.partitionBy(*MEMBER_KEY, "claim_id", "line_num").orderBy(F.col("_d_from").desc_nulls_last())
-        joined = joined.withColumn("_pick", F.row_number().over(w)).where("_pick = 1").drop("_pick")
-    joined = joined.drop(*[f"_d_{k}" for k in MEMBER_KEY], "cov_valid_from", "cov_valid_to", "_d_from")
-    return joined.unionByName(with_null_columns(unkeyed, dimension, ["e_sk"]))
+    in_force = F.filter("_versions", lambda v: (v["cov_valid_from"] <= day) & (day <= v["cov_valid_to"]))
+    version = F.get(in_force, F.lit(0)) if ambiguous == "pick" else F.explode_outer(in_force)
+    return df.withColumn("_version", version).withColumn("e_sk", F.col("_version.e_sk")).drop("_version", "_versions")
 
 
 def claim_line_fact(enriched: DataFrame, remits_latest: DataFrame, dimension: DataFrame,

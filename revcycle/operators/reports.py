@@ -70,18 +70,20 @@ def fact_with_member(fact: DataFrame, dimension: DataFrame, dim_cols: list[str])
 
 def kpi_paid_by_eligibility_status(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Paid and lines by whether the matched member version is the current one."""
-    df = fact_with_member(fact.select("e_sk", "paid_amount_final"), dimension, ["is_current"])
+    per_version = fact.groupBy("e_sk").agg(_sum_money("paid_amount_final", "paid"), _lines().alias("lines"))
+    df = fact_with_member(per_version, dimension, ["is_current"])
     status = F.when(F.col("dim_is_current"), F.lit("Active")).otherwise(F.lit("Inactive"))
     return df.groupBy(status.alias("eligibility_status")).agg(
-        _sum_money("paid_amount_final", "total_paid"), _lines().alias("claim_lines"))
+        _sum_money("paid", "total_paid"), F.sum("lines").alias("claim_lines"))
 
 
 def kpi_product_type(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Billed, paid and ratio per product type of the matched member version."""
-    df = fact_with_member(fact.select("e_sk", "billed_amount", "paid_amount_final"), dimension, ["product_type"])
+    per_version = fact.groupBy("e_sk").agg(
+        _sum_money("billed_amount", "billed"), _sum_money("paid_amount_final", "paid"), _lines().alias("lines"))
+    df = fact_with_member(per_version, dimension, ["product_type"])
     agg = df.groupBy(F.col("dim_product_type").alias("product_type")).agg(
-        _sum_money("billed_amount", "total_billed"), _sum_money("paid_amount_final", "total_paid"),
-        _lines().alias("claim_lines"))
+        _sum_money("billed", "total_billed"), _sum_money("paid", "total_paid"), F.sum("lines").alias("claim_lines"))
     out = agg.select("product_type", "total_billed", "total_paid",
                      pct(F.col("total_paid"), F.col("total_billed")).alias("paid_to_billed_pct"), "claim_lines")
     return order_report(out, [F.col("paid_to_billed_pct").desc_nulls_first(), F.col("product_type").asc_nulls_first()])
@@ -246,10 +248,9 @@ def denial_rate_by_payer_month(fact: DataFrame) -> DataFrame:
 def payment_lag_by_payer(fact: DataFrame) -> DataFrame:
     """Per payer: remitted lines, mean, median and 90th percentile of days to payment."""
     lags = payment_lags(fact, "payer_id")
-    stats = lags.groupBy("payer_id").agg(_lines().alias("lines_remitted"), F.avg("lag").alias("avg_days"))
-    q = exact_percentiles(lags, ["payer_id"], "lag", {"p50_days": 0.5, "p90_days": 0.9})
-    return stats.join(q, stats["payer_id"].eqNullSafe(q["payer_id"])).select(
-        stats["payer_id"], "lines_remitted", "avg_days", "p50_days", "p90_days")
+    stats = exact_percentiles(lags, ["payer_id"], "lag", {"p50_days": 0.5, "p90_days": 0.9},
+                              count_as="lines_remitted", mean_as="avg_days")
+    return stats.select("payer_id", "lines_remitted", "avg_days", "p50_days", "p90_days")
 
 
 def provider_scorecard(fact: DataFrame, providers: DataFrame) -> DataFrame:
@@ -292,7 +293,7 @@ def charge_outliers_by_code(fact: DataFrame, p: float = 0.99, min_lines: int = 1
         "claim_id", "line_num", "cpt_code", "billed_amount")
     q = exact_percentiles(b, ["cpt_code"], "billed_amount", {"code_p99": p}, count_as="code_lines")
     q = q.where(F.col("code_lines") >= min_lines)
-    return (b.join(q, "cpt_code").where(F.col("billed_amount").cast("double") > F.col("code_p99"))
+    return (lookup_join(b, q, "cpt_code", "inner").where(F.col("billed_amount").cast("double") > F.col("code_p99"))
             .select("claim_id", "line_num", "cpt_code", "billed_amount", "code_p99", "code_lines"))
 
 

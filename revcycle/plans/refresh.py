@@ -11,13 +11,14 @@ at the Parquet reader.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.functions.joins import lookup_join
 from revcycle.functions.times import moment
-from revcycle.operators import enrich, fact, incremental
+from revcycle.operators import enrich, fact, incremental, latest, remits
 from revcycle.plans.warehouse import Warehouse
 
 LINE_KEY = ["claim_id", "line_num"]
@@ -58,16 +59,6 @@ def affected_lines(wh: Warehouse, since: _dt.datetime, previous: DataFrame) -> D
     return by_line.unionByName(by_remit).unionByName(by_claim).unionByName(by_provider).distinct()
 
 
-def refresh_enriched(previous: DataFrame, wh: Warehouse, since: _dt.datetime,
-                     keys: DataFrame | None = None) -> DataFrame:
-    """Next enriched-line state: affected lines recomputed and merged, nothing deleted."""
-    keys = affected_lines(wh, since, previous) if keys is None else keys
-    lines = _semi(wh.latest_claim_lines, keys, LINE_KEY)
-    recomputed = enrich.enrich_claim_lines(lines, wh.latest_claim_headers, wh.latest_eligibility,
-                                           wh.remit_line_totals, wh.feeds.providers)
-    return incremental.upsert(previous, recomputed, LINE_KEY, null_safe=True)
-
-
 def affected_by_dimension(wh: Warehouse, since: _dt.datetime, enriched: DataFrame) -> DataFrame:
     """Line keys of member keys that gained a dimension version on or after ``since``'s day."""
     day = moment(since).cast("date").cast("timestamp_ntz")
@@ -76,15 +67,29 @@ def affected_by_dimension(wh: Warehouse, since: _dt.datetime, enriched: DataFram
     return enriched.join(members, ["member_id", "payer_id", "plan_id"], "left_semi").select(*LINE_KEY)
 
 
+def _stored(wh: Warehouse, keys: DataFrame) -> DataFrame:
+    """The keys, written once because every input is cut down to them."""
+    return wh.keep(f"changed_lines-{uuid.uuid4().hex[:12]}", keys)
+
+
+def _enriched(wh: Warehouse, keys: DataFrame) -> DataFrame:
+    """Enriched lines of ``keys``; each history is cut down to them before its latest rows are picked."""
+    headers = wh.claim_header_history.join(keys.select("claim_id"), "claim_id", "left_semi")
+    return enrich.enrich_claim_lines(
+        latest.latest_claim_lines(_semi(wh.claim_line_history, keys, LINE_KEY)), latest.latest_claim_headers(headers),
+        wh.latest_eligibility, remits.remit_line_totals(_semi(wh.remit_history, keys, LINE_KEY)), wh.feeds.providers)
+
+
+def refresh_enriched(previous: DataFrame, wh: Warehouse, since: _dt.datetime) -> DataFrame:
+    """Next enriched-line state: affected lines recomputed and merged, nothing deleted."""
+    keys = _stored(wh, affected_lines(wh, since, previous))
+    return incremental.upsert(previous, _enriched(wh, keys), LINE_KEY, null_safe=True)
+
+
 def refresh_fact(previous: DataFrame, wh: Warehouse, since: _dt.datetime) -> DataFrame:
     """Next fact state: lines touched by any feed, provider or member version, recomputed and merged."""
-    keys = affected_lines(wh, since, previous)
-    lines = _semi(wh.latest_claim_lines, keys, LINE_KEY)
-    enriched = enrich.enrich_claim_lines(lines, wh.latest_claim_headers, wh.latest_eligibility,
-                                         wh.remit_line_totals, wh.feeds.providers)
-    dim_keys = affected_by_dimension(wh, since, previous)
-    more = _semi(wh.latest_claim_lines, dim_keys.join(keys, LINE_KEY, "left_anti"), LINE_KEY)
-    enriched = enriched.unionByName(enrich.enrich_claim_lines(
-        more, wh.latest_claim_headers, wh.latest_eligibility, wh.remit_line_totals, wh.feeds.providers))
-    recomputed = fact.claim_line_fact(enriched, wh.latest_remits, wh.member_dimension)
+    keys = affected_lines(wh, since, previous).unionByName(affected_by_dimension(wh, since, previous)).distinct()
+    keys = _stored(wh, keys)
+    newest = latest.latest_remits(_semi(wh.remit_history, keys, LINE_KEY))
+    recomputed = fact.claim_line_fact(_enriched(wh, keys), newest, wh.member_dimension)
     return incremental.upsert(previous, recomputed, LINE_KEY, null_safe=True)

@@ -32,7 +32,8 @@ class Warehouse:
         self.as_of = as_of
         self.store = store.rstrip("/") if store else None
 
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a layer and read it back, or return it as it is without a store."""
         if self.store is None:
             return df
         path = f"{self.store}/{name}"
@@ -59,19 +60,19 @@ class Warehouse:
     # histories
     @cached_property
     def claim_header_history(self) -> DataFrame:
-        return self._keep("claim_header_history", history.claim_header_history(None, self.staged_claim_headers))
+        return self.keep("claim_header_history", history.claim_header_history(None, self.staged_claim_headers))
 
     @cached_property
     def claim_line_history(self) -> DataFrame:
-        return self._keep("claim_line_history", history.claim_line_history(None, self.staged_claim_lines))
+        return self.keep("claim_line_history", history.claim_line_history(None, self.staged_claim_lines))
 
     @cached_property
     def remit_history(self) -> DataFrame:
-        return self._keep("remit_history", history.remit_history(None, self.staged_remits))
+        return self.keep("remit_history", history.remit_history(None, self.staged_remits))
 
     @cached_property
     def eligibility_history(self) -> DataFrame:
-        return self._keep("eligibility_history",
+        return self.keep("eligibility_history",
                           history.eligibility_history(None, self.staged_eligibility, self.as_of))
 
     # latest views (lazy over the stored histories)
@@ -94,26 +95,26 @@ class Warehouse:
     # rollups, snapshot, dimension
     @cached_property
     def remit_line_totals(self) -> DataFrame:
-        return self._keep("remit_line_totals", remits.remit_line_totals(self.remit_history))
+        return self.keep("remit_line_totals", remits.remit_line_totals(self.remit_history))
 
     @cached_property
     def eligibility_snapshot(self) -> DataFrame:
-        return self._keep("eligibility_snapshot", snapshot.eligibility_snapshot(self.staged_eligibility))
+        return self.keep("eligibility_snapshot", snapshot.eligibility_snapshot(self.staged_eligibility))
 
     @cached_property
     def member_dimension(self) -> DataFrame:
-        return self._keep("member_dimension", snapshot.member_dimension(self.eligibility_snapshot))
+        return self.keep("member_dimension", snapshot.member_dimension(self.eligibility_snapshot))
 
     # marts
     @cached_property
     def enriched_claim_lines(self) -> DataFrame:
-        return self._keep("enriched_claim_lines", enrich.enrich_claim_lines(
+        return self.keep("enriched_claim_lines", enrich.enrich_claim_lines(
             self.latest_claim_lines, self.latest_claim_headers, self.latest_eligibility,
             self.remit_line_totals, self.feeds.providers))
 
     @cached_property
     def claim_line_fact(self) -> DataFrame:
-        return self._keep("claim_line_fact", fact.claim_line_fact(
+        return self.keep("claim_line_fact", fact.claim_line_fact(
             self.enriched_claim_lines, self.latest_remits, self.member_dimension))
 
 

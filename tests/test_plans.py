@@ -1,9 +1,13 @@
 """Physical plans stay JVM-side and never pair every row with every row."""
 
+import uuid
+
 import pytest
 
 from revcycle import jobs
-from revcycle.plans.warehouse import Warehouse
+from revcycle.operators.enrich import attach_eligibility
+from revcycle.operators.fact import attach_member_version
+from revcycle.plans.warehouse import Warehouse, checkpoint_root
 from revcycle.sources.tables import read_feeds
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -31,3 +35,15 @@ def test_latest_per_key_limits_before_the_shuffle(spark, sf001):
     wh = Warehouse(spark, read_feeds(spark, sf001))
     plan = wh.latest_claim_headers._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_marts_join_without_a_window_after_it_or_a_second_scan(spark, sf001):
+    """A hot member's lines can be split over tasks, and no input is read twice for rows without a member."""
+    stored = Warehouse(spark, read_feeds(spark, sf001), store=f"{checkpoint_root(spark)}/plans-{uuid.uuid4().hex}")
+    enriched, dimension = stored.enriched_claim_lines, stored.member_dimension
+    plan = _plan(attach_member_version(enriched.drop("e_sk"), dimension))
+    assert "Window" not in plan and plan.count("FileScan") == 2, plan
+    plan = _plan(attach_eligibility(enriched.drop("plan_id", "product_type", "coverage_start", "coverage_end"),
+                                    stored.eligibility_history))
+    assert "Window" not in plan and plan.count("FileScan") == 2, plan
+    assert "_key_deal" in next(line for line in plan.splitlines() if "Join" in line), plan
