@@ -7,9 +7,10 @@ direction.  The filters near a vector are found by list decoding: the parts'
 scores are sorted, and only prefixes that can still reach the cap's height are
 joined.  Vectors that share a filter are then compared by their exact cosine.
 
-The codebooks grow with the cube root of the number of vectors and the cap's
-height follows from them, so a vector falls into about as many filters, and a
-filter holds about as few unrelated vectors, at every size.
+The codebooks grow with the cube root of the number of vectors.  The caps' height
+follows from them, so that two vectors right at the cosine to find share about as
+many filters at every size.  For that a vector falls into slowly more filters as the
+table grows: in 64 dimensions about 50 for 10,000 vectors, and 140 for 30 million.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ from revcycle.llm.words import mix
 
 COSINE = 0.9
 PARTS = 3
-FILTERS_PER_VECTOR = 30
-FEWEST_FILTERS = 15
+SHARED_FILTERS = 9
+MOST_FILTERS = 200
 
 
 def code_size(vectors: int) -> int:
@@ -39,13 +40,32 @@ def code_size(vectors: int) -> int:
     return max(16, math.ceil(4 * vectors ** (1 / PARTS)))
 
 
-def cap_height(words: int, dimensions: int) -> float:
-    """The cosine to a direction above which a random vector lies in FILTERS_PER_VECTOR filters on average."""
-    share = min(0.5, FILTERS_PER_VECTOR / words**PARTS)
-    heights = np.linspace(0, 1, 20_001)
-    density = (1 - heights**2) ** (max(dimensions - 3, 0) / 2)  # of one coordinate of a random unit vector
-    above = density[::-1].cumsum()[::-1] / (2 * density.sum())
-    return float(heights[np.searchsorted(-above, -share)])
+def _in_both(heights: np.ndarray, dimensions: int, angle: float) -> np.ndarray:
+    """The share of all directions whose caps of these heights hold both of two vectors at this angle."""
+    steps = 1000
+    turn = angle / 2 + (np.arange(steps) + 0.5) / steps * (math.pi - angle) / 2  # in the vectors' plane, from the farther one
+    reach = np.minimum(1, heights[:, None] / np.cos(turn))  # the least length of a direction's shadow on that plane
+    return ((1 - reach**2) ** (max(dimensions - 2, 1) / 2)).mean(axis=1) * (math.pi - angle) / (2 * math.pi)
+
+
+@lru_cache(maxsize=8)
+def caps(words: int, dimensions: int, cosine: float) -> tuple[int, float, int]:
+    """Codewords per part, the caps' height, and the fewest filters that a vector should have.
+
+    At that height two vectors at `cosine` share SHARED_FILTERS filters on average.  The
+    fewest are two thirds of what one vector has on average: directions are not spread
+    evenly, and where they are rare near vectors would share too few.  In few dimensions
+    a vector would have very many filters, so there the codebooks are smaller than `words`.
+    """
+    heights = np.linspace(0, 1, 2001)[1:]
+    both = _in_both(heights, dimensions, math.acos(max(-1.0, min(1.0, cosine))))
+    one = _in_both(heights, dimensions, 0.0)
+    while True:
+        filters = words ** min(PARTS, dimensions)
+        at = max(0, np.count_nonzero(filters * both >= min(SHARED_FILTERS, filters / 8)) - 1)
+        if filters * one[at] <= MOST_FILTERS or words <= 16:
+            return words, float(heights[at]), math.ceil(filters * one[at] * 2 / 3)
+        words = max(16, words * 9 // 10)
 
 
 @lru_cache(maxsize=8)
@@ -61,18 +81,19 @@ def _code(dimensions: int, words: int) -> tuple[np.ndarray, list[tuple[slice, np
     return rotation, parts
 
 
-def decode(vectors: np.ndarray, words: int) -> list[np.ndarray]:
-    """For each unit vector, the numbers of all filters whose cap holds it, at least FEWEST_FILTERS."""
+def decode(vectors: np.ndarray, words: int, cosine: float = COSINE) -> list[np.ndarray]:
+    """For each unit vector, the numbers of all filters whose cap holds it, at least as many as `caps` says."""
+    words, height, fewest = caps(words, vectors.shape[1], cosine)
     rotation, parts = _code(vectors.shape[1], words)
     turned = vectors @ rotation
     scores = [turned[:, at] @ book.T for at, book in parts]
-    need = cap_height(words, vectors.shape[1]) * math.sqrt(len(parts))
+    need = height * math.sqrt(len(parts))
     best = np.array([s.max(axis=1) for s in scores])
     rest = best[::-1].cumsum(axis=0)[::-1]  # the most that this part and those after it can add
     found = []
     for k in range(len(vectors)):
         height, numbers = need, np.zeros(0, np.int64)
-        while len(numbers) < FEWEST_FILTERS:  # a vector far from all directions takes lower caps
+        while len(numbers) < fewest:  # a vector far from all directions takes lower caps
             numbers = _above(height, [score[k] for score in scores], rest[:, k], words)
             height -= 0.04 * need
         found.append(numbers)
@@ -102,7 +123,7 @@ def _units(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def in_filters(vectors: DataFrame, words: int) -> DataFrame:
+def in_filters(vectors: DataFrame, words: int, cosine: float) -> DataFrame:
     """(id, copies, embedding) with `buckets`, the filters that hold each vector."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,7 +131,7 @@ def in_filters(vectors: DataFrame, words: int) -> DataFrame:
                 continue
             buckets: list[np.ndarray] = [np.zeros(0, np.int64)] * batch.num_rows
             for rows, units in _units(batch):
-                for row, numbers in zip(rows, decode(units, words)):
+                for row, numbers in zip(rows, decode(units, words, cosine)):
                     buckets[row] = mix(numbers.astype(np.uint64) * np.uint64(4099) + np.uint64(units.shape[1])).view(np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(buckets, pa.list_(pa.int64()))],
                                              [*batch.schema.names, "buckets"])
@@ -144,7 +165,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     classes = stored(marked.where("mark is not null").groupBy("mark").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
     words = code_size(classes.count())
-    filled = stored(in_filters(classes.select("id", "copies", "embedding"), words))
+    filled = stored(in_filters(classes.select("id", "copies", "embedding"), words, cosine))
     items = filled.drop("buckets").join(shared_buckets(filled.select("id", "buckets")), "id")
     links = stored(linked(in_cells(items), cosine_at_least(cosine)))
     groups = components(links.select("id", "low"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from itertools import combinations
@@ -12,7 +13,7 @@ import pytest
 from revcycle.llm.buckets import in_cells, linked, shared_buckets
 from revcycle.llm.components import components
 from revcycle.llm.near_texts import banding, near_duplicates
-from revcycle.llm.near_vectors import near_vectors
+from revcycle.llm.near_vectors import code_size, decode, near_vectors
 from revcycle.llm.repeats import without_repeats
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -120,6 +121,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert all(r.n_links == 0 for r in found if len(vectors) <= r.vec_id < len(rows) - 2)
 
 
+@pytest.mark.parametrize("vectors", [1000, 10_000, 3_000_000, 30_000_000])
+def test_pairs_at_the_threshold_share_a_filter(vectors):
+    """The filters depend on the size of the table alone, so a few pairs tell the recall in a large one."""
+    random_ = np.random.default_rng(6)
+    one, other = random_.standard_normal((2, 1000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other = 0.9 * one + math.sqrt(1 - 0.9**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    found = [decode(side, code_size(vectors)) for side in (one, other)]
+    assert np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(*found)]) >= 0.94
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, without_repeats])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, ["x"]).limit(0)).count() == 0
