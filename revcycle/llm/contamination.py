@@ -5,8 +5,10 @@ document is a query.  An item counts as found in a document when
 
 1. a passage's BM25 score for the item reaches a share of the item's score for
    its own text, and
-2. the document holds most five-word shingles of both of its halves: the
-   question that opens it and the answer that closes it.
+2. the document holds both of its halves, the question that opens it and the
+   answer that closes it: most of a half's five-word shingles, or all of its words
+   in order but for a few edits.  One edit breaks up to five shingles, which may be
+   most of a short half.
 
 The inverted index holds, per term, the items with their score contributions,
 and the largest contribution within each block of items.  Summed over a passage's
@@ -17,6 +19,7 @@ skipped without looking at an item; the others are searched with WAND pivots.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,7 @@ PASSAGES_AT_ONCE = 256
 SCORE_SHARE = 0.5
 OVERLAP = 0.6
 SHINGLE_WORDS = 5
+WORDS_PER_EDIT = 10  # edits this far apart leave about OVERLAP of the shingles whole
 BLOCK_ITEMS = 4
 SHARD_ITEMS = 4000
 K1, B = 1.2, 0.75
@@ -123,12 +127,43 @@ class Index:
         return found
 
 
-def _halves(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of an item's first and second half."""
+class Half(NamedTuple):
+    """Half of an item: its distinct shingles, and its words in order."""
+
+    grams: np.ndarray
+    words: np.ndarray
+
+    def overlap(self, grams: np.ndarray, text: np.ndarray) -> float:
+        """The share of the shingles that a text holds, or of the words if only few of them are edited."""
+        share = float(np.isin(self.grams, grams).mean()) if len(self.grams) else 0.0
+        size = len(self.words)
+        allowed = max(1, size // WORDS_PER_EDIT) if size >= SHINGLE_WORDS else 0
+        if share >= OVERLAP or np.count_nonzero(~np.isin(self.words, text)) > allowed:
+            return share
+        edits = fewest_edits(self.words, text)
+        return max(share, 1 - edits / size) if edits <= allowed else share
+
+
+def fewest_edits(words: np.ndarray, text: np.ndarray) -> int:
+    """How many words to change, add or drop so that `words` stand in one run somewhere in the text."""
+    at = np.arange(len(text) + 1)
+    edits = np.zeros(len(text) + 1, np.int64)  # for the words so far, with the run ending at each place
+    for word in words:
+        longer = edits + 1
+        longer[1:] = np.minimum(longer[1:], edits[:-1] + (text != word))
+        edits = np.minimum.accumulate(longer - at) + at
+    return int(edits.min())
+
+
+def _halves(words: Words, k: int) -> tuple[Half, Half]:
+    """An item's first and second half."""
     own = words.hashes[words.first[k] : words.first[k + 1]]
-    grams, _ = windows(own, np.array([0, len(own)]), min(SHINGLE_WORDS, max(1, len(own))))
+    size = min(SHINGLE_WORDS, max(1, len(own)))
+    grams, _ = windows(own, np.array([0, len(own)]), size)
+    if len(grams) < 2:
+        return Half(grams, own), Half(grams, own)
     middle = (len(grams) + 1) // 2
-    return np.unique(grams[:middle]), np.unique(grams[middle:] if len(grams) > 1 else grams)
+    return Half(np.unique(grams[:middle]), own[: middle + size - 1]), Half(np.unique(grams[middle:]), own[middle:])
 
 
 def _passages(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -162,10 +197,10 @@ def _found(part: pa.RecordBatch, index: Index) -> Iterator[tuple[int, int, float
     ids = part.column("doc_id").to_pylist()
     grams: dict[int, np.ndarray] = {}
     for (k, item), score in sorted(best.items()):
+        own = words.hashes[words.first[k] : words.first[k + 1]]
         if k not in grams:
-            own = words.hashes[words.first[k] : words.first[k + 1]]
             grams[k] = windows(own, np.array([0, len(own)]), SHINGLE_WORDS)[0] if len(own) >= SHINGLE_WORDS else own
-        question, answer = (float(np.isin(half, grams[k]).mean()) if len(half) else 0.0 for half in index.halves[item])
+        question, answer = (half.overlap(grams[k], own) for half in index.halves[item])
         if min(question, answer) >= OVERLAP:
             yield ids[k], int(index.ids[item]), score, question, answer
 

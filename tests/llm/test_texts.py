@@ -80,6 +80,18 @@ def test_contamination(spark):
     assert contaminated(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_one_edit_does_not_hide_a_short_item(spark):
+    items = [prose(2000 + k, 14 + k) for k in range(15)]
+    texts = []
+    for k, item in enumerate(items):  # a word changed, added or dropped in the middle of each half
+        words = item.split()
+        for at in (3 * len(words) // 4, len(words) // 4):
+            words[at : at + (k % 3 > 0)] = [["extra"], ["changed"], []][k % 3]
+        texts.append(f"{prose(k, 60)} {' '.join(words)} {prose(90 + k, 80)}")
+    found = contaminated(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(len(items))}
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a> <a href=/x>News</a></nav>
 <div class="cookie-notice">We use cookies to make this page better for you and our many partners.</div>
 <article><h1>Fish &amp; chips</h1><p>The first <b>para</b>graph of the\n   article says rather a lot about fish.<br>And chips.
