@@ -73,7 +73,8 @@ class Index:
         self.cell_block, self.cell_most = cells % blocks, np.maximum.reduceat(part[order], at)
         self.cell_bounds = np.searchsorted(cells, np.arange(len(self.terms) + 1) * blocks)
         self.blocks = blocks
-        self.halves = [_halves(words, k) for k in range(len(ids))]
+        self.sizes = np.minimum(SHINGLE_WORDS, lengths).tolist()  # a shorter item is one shingle of its own length
+        self.halves = [_halves(words, k, size) for k, size in enumerate(self.sizes)]
 
     def candidates(self, terms: np.ndarray, passage: np.ndarray, passages: int) -> Iterator[tuple[int, int]]:
         """Pairs of passage and block whose bound reaches the block's least threshold.
@@ -155,10 +156,9 @@ def fewest_edits(words: np.ndarray, text: np.ndarray) -> int:
     return int(edits.min())
 
 
-def _halves(words: Words, k: int) -> tuple[Half, Half]:
-    """An item's first and second half."""
+def _halves(words: Words, k: int, size: int) -> tuple[Half, Half]:
+    """An item's first and second half, in shingles of `size` words."""
     own = words.hashes[words.first[k] : words.first[k + 1]]
-    size = min(SHINGLE_WORDS, max(1, len(own)))
     grams, _ = windows(own, np.array([0, len(own)]), size)
     if len(grams) < 2:
         return Half(grams, own), Half(grams, own)
@@ -195,12 +195,13 @@ def _found(part: pa.RecordBatch, index: Index) -> Iterator[tuple[int, int, float
             pair = int(text[p]), item
             best[pair] = max(score, best.get(pair, 0.0))
     ids = part.column("doc_id").to_pylist()
-    grams: dict[int, np.ndarray] = {}
+    grams: dict[tuple[int, int], np.ndarray] = {}
     for (k, item), score in sorted(best.items()):
         own = words.hashes[words.first[k] : words.first[k + 1]]
-        if k not in grams:
-            grams[k] = windows(own, np.array([0, len(own)]), SHINGLE_WORDS)[0] if len(own) >= SHINGLE_WORDS else own
-        question, answer = (half.overlap(grams[k], own) for half in index.halves[item])
+        size = index.sizes[item]
+        if (k, size) not in grams:
+            grams[k, size] = windows(own, np.array([0, len(own)]), size)[0]
+        question, answer = (half.overlap(grams[k, size], own) for half in index.halves[item])
         if min(question, answer) >= OVERLAP:
             yield ids[k], int(index.ids[item]), score, question, answer
 
@@ -239,7 +240,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     `documents` needs doc_id (long) and text, `benchmark` item_id (integer) and text;
     other columns are ignored.  Null, empty and blank texts on either side match
-    nothing.  Items that share an id are all searched, and the best match is reported.
+    nothing; items of fewer than five words must stand in a document unedited.  Items that share an id are all searched, and the best match is reported.
     The benchmark is read by the driver in shards of bounded size, one search each.
     """
     found = documents.sparkSession.createDataFrame([], FOUND)

@@ -92,6 +92,15 @@ def test_one_edit_does_not_hide_a_short_item(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(len(items))}
 
 
+def test_items_of_few_words(spark):
+    items = [prose(3000 + k, k + 1) for k in range(6)]
+    texts = [*(f"{prose(k, 70)} {item} {prose(90 + k, 80)}" for k, item in enumerate(items)), *items]
+    texts.append(" x ".join(" ".join(items[1:4]).split()))  # their words, but never in a row
+    found = contaminated(documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    held = {(d, k) for d, text in enumerate(texts) for k, item in enumerate(items) if f" {item} " in f" {text} "}
+    assert {(r.doc_id, r.item_id) for r in found} == held and len(held) >= 12
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a> <a href=/x>News</a></nav>
 <div class="cookie-notice">We use cookies to make this page better for you and our many partners.</div>
 <article><h1>Fish &amp; chips</h1><p>The first <b>para</b>graph of the\n   article says rather a lot about fish.<br>And chips.
