@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,10 @@ PATTERNS = [re.compile(p) for p in (
     r"[0-9](?:[\x20-]?[0-9])+",
     r"\+[0-9][\x20().0-9-]+[0-9]")]
 
+# What a text with a span of each kind holds, for a quick choice of texts to learn from.
+SIGNS = [r"[A-Za-z0-9._%+-]@[A-Za-z0-9-]+\.[A-Za-z0-9-]", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]",
+         r"[0-9](?:[\x20-]?[0-9]){11}", r"\+[0-9][\x20().0-9-]{7}"]
+
 TRAINING_TEXTS = 2000
 TRAINING_LETTERS = 10_000
 WINDOW, OVERLAP = 128, 32
@@ -211,6 +216,22 @@ def _irregular(kind: int, text: str, random: np.random.Generator) -> str:
     return [text.lstrip("+"), text.lstrip("+").split(" ", 1)[-1], text.replace(" ", ".")][random.integers(3)]
 
 
+def around_spans(text: str) -> list[str]:
+    """A short text whole; of a long one the surroundings of its spans, up to TRAINING_LETTERS characters from all over it."""
+    if len(text) <= TRAINING_LETTERS:
+        return [text]
+    spans = pattern_spans(text)
+    if not spans:
+        return [text[:TRAINING_LETTERS]]
+    pieces, left = [], TRAINING_LETTERS
+    for k in np.random.default_rng(len(text)).permutation(len(spans)).tolist():
+        start, end, _ = spans[k]
+        if end - start + 2 * WINDOW <= left:
+            pieces.append(text[max(0, start - WINDOW) : end + WINDOW])
+            left -= len(pieces[-1])
+    return pieces
+
+
 def training_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Windows of character classes and tags around pattern spans, some made irregular, and from plain text."""
     random = np.random.default_rng(7)
@@ -283,16 +304,24 @@ def private_spans(documents: DataFrame) -> DataFrame:
     base are the pattern spans and spans adds the network's, by start and then kind
     in the order email, ip, card, phone; ends are exclusive.  `documents` needs doc_id
     (long) and text; other columns are ignored.  A null text is empty and has no
-    spans.  The network learns from the first TRAINING_LETTERS characters of at most TRAINING_TEXTS
-    texts that hold a digit and an @; without any it adds nothing.
+    spans.  The network learns from at most TRAINING_TEXTS texts, an equal share for each
+    kind, and from up to TRAINING_LETTERS characters of each; without any it adds nothing.
     """
-    chosen = (documents.where(F.col("text").rlike("[0-9]") & F.col("text").contains("@")).select("doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS))
-    sample = documents.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select(F.substring("text", 1, TRAINING_LETTERS)).collect()
+    picks = [documents.where(F.col("text").rlike(sign)).select("doc_id")
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS // len(SIGNS)) for sign in SIGNS]
+    chosen = reduce(DataFrame.union, picks).distinct()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = [around_spans(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(pieces, pa.list_(pa.string()))], ["doc_id", "pieces"])
+
+    sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .mapInArrow(cut, "doc_id long, pieces array<string>").orderBy("doc_id").collect())
     tagger = None
     if sample:
         tagger = Tagger()
-        tagger.train(*training_windows([row[0] for row in sample]))
+        tagger.train(*training_windows([piece for row in sample for piece in row.pieces]))
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
     kind = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
 

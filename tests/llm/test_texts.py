@@ -148,6 +148,16 @@ def test_personal_data(spark):
     assert [found[k] for k in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
+def test_telephone_numbers_are_learned_without_addresses(spark):
+    """All numbers are made up for the test; they stand far into their texts, and no text has an @."""
+    number = "1 555 {:03d} 01{:02d}"
+    texts = [f"{prose(k, 2200)} +{number.format(k + 200, k)} {prose(k + 99, 9)}" for k in range(60)]
+    texts += [f"{prose(k, 20)} {number.format(k + 300, k)} {prose(k + 99, 9)}" for k in range(20)]
+    assert min(text.find("+") for text in texts[:60]) > 10_000
+    rows = private_spans(documents(spark, texts)).where("doc_id >= 60").collect()
+    assert sum(not r.base and any(s.kind == "phone" for s in r.spans) for r in rows) >= 15
+
+
 def test_likelihood_base_equals_counts(spark, tokenizers):
     texts = [*ODD_TEXTS, *(prose(k, 80) for k in range(60))]
     low = str.maketrans({chr(65 + k): chr(97 + k) for k in range(26)})
