@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b" \t\n\v\f\r"
+# All of ASCII but letters and digits.
+PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 SLICE_BYTES = 1 << 19
 
 # Bases of the byte-level and word-level rolling hashes; 3 modulo 4 keeps
@@ -79,20 +81,20 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
-@lru_cache(maxsize=2)
-def _letters(fold: bool) -> np.ndarray:
-    """A random 64-bit value per byte, 0 for white space; `fold` gives A-Z the values of a-z."""
+@lru_cache(maxsize=4)
+def _letters(fold: bool, breaks: bytes) -> np.ndarray:
+    """A random 64-bit value per byte, 0 for `breaks`; `fold` gives A-Z the values of a-z."""
     table = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-    table[list(SPACES)] = 0
+    table[list(breaks)] = 0
     if fold:
         table[ord("A") : ord("Z") + 1] = table[ord("a") : ord("z") + 1]
     return table
 
 
-def words_of(texts: pa.Array, fold: bool = False) -> Words:
-    """Find and hash the words of each text; `fold` ignores the case of A-Z."""
+def words_of(texts: pa.Array, fold: bool = False, breaks: bytes = SPACES) -> Words:
+    """Find and hash the words of each text, which `breaks` part; `fold` ignores the case of A-Z."""
     data, bounds = text_bytes(texts)
-    codes = _letters(fold)[data]
+    codes = _letters(fold, breaks)[data]
     inside = codes != 0
     fresh = np.ones(len(data) + 1, bool)  # a byte before which no word can go on
     fresh[1:] = ~np.append(inside, False)[:-1]
