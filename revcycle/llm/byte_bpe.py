@@ -34,8 +34,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 split = regex.compile(PATTERN).findall
 _loose_space = regex.compile(r" (?!\S)").search
 
-CACHED_CHUNKS = 250_000
-SLICE_BYTES = 1 << 21
+CACHED_BYTES = 24_000_000
+ENTRY_BYTES = 180  # what a short chunk and its ids take beyond their own length
+SLICE_BYTES = 1 << 20
 BANDS = 24
 LONG_PIECE = 64
 
@@ -191,14 +192,16 @@ def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
         with open(SparkFiles.get(name), "rb") as lines:
             merges = Merges(read_ranks(lines.read()))
         known: dict[str, bytes] = {}
+        held = 0
         for batch in batches:
             for part in slices(batch, limit=SLICE_BYTES):
                 texts = [chunks(text or "") for text in part.column("text").to_pylist()]
-                if len(known) > CACHED_CHUNKS:
-                    known.clear()
+                if held > CACHED_BYTES:
+                    known, held = {}, 0
                 new = {chunk: split(chunk) for chunk in set().union(*texts).difference(known)}
                 pieces = {piece: piece.encode() for piece in set().union(*new.values()).difference(known)}
                 encoded = merges.encode(list(pieces.values()))
+                held += 3 * sum(map(len, new)) + ENTRY_BYTES * (len(new) + len(pieces))
                 known.update({piece: encoded[own] for piece, own in pieces.items()})
                 known.update({chunk: b"".join([known[piece] for piece in own]) for chunk, own in new.items()})
                 ids = [b"".join(map(known.__getitem__, own)) for own in texts]
