@@ -11,9 +11,9 @@ all blocks of the page at once.
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,7 +33,7 @@ SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr
                 "th": {"td", "th"}, "option": {"option"}}
 
 # Log-odds of content for text inside these elements, or under these words in class, id or role.
-ELEMENTS = {"article": 4.0, "main": 2.0, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "header": -5.0, "menu": -8.0,
+ELEMENTS = {"article": 4.0, "main": 2.0, "p": 1.5, "nav": -8.0, "footer": -8.0, "aside": -8.0, "form": -8.0, "header": -5.0, "menu": -8.0,
             "dialog": -8.0, "address": -2.0, "h1": 1.0}
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 BOILERPLATE_WORDS = {
@@ -42,13 +42,27 @@ BOILERPLATE_WORDS = {
     "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
     "recommended", "related", "replies", "reply", "responses", "search", "share", "sidebar", "signup", "social", "sponsor", "sponsored",
     "subscribe", "tags", "toolbar", "widget"}
+# Words in a name before what an element has or lacks, not what it is; and elements that hold whole pages.
+STATES = {"has", "is", "no", "not", "with", "without"}
+WRAPPERS = {"html", "body", "main", "article"}
 CONTENT_HINT, BOILERPLATE_HINT = 2.0, -8.0
-ALONE, PER_WORD, MOST_WORDS, LINKED = -1.5, 0.1, 20, -4.0
+ALONE, PER_WORD, MOST_WORDS, LINKED = -1.5, 0.1, 40, -4.0
 NEXT_TO, SAME_PARENT = 0.5, 1.0
 
 _words = re.compile(r"[a-z]+")
 
 
+def hint(names: str) -> float:
+    """The log-odds that a class, id or role gives the text of its element; names of both kinds say nothing."""
+    content = boilerplate = False
+    for name in names.split():
+        words = _words.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+        own = set(takewhile(lambda word: word not in STATES, words))
+        boilerplate |= not own.isdisjoint(BOILERPLATE_WORDS)
+        content |= own.isdisjoint(BOILERPLATE_WORDS) and not own.isdisjoint(CONTENT_WORDS)
+    return CONTENT_HINT * content if not boilerplate else 0.0 if content else BOILERPLATE_HINT
+
+
 class Block(NamedTuple):
     """text; path: numbers of the elements around it; odds: of those elements; linked: share of letters in links."""
 
@@ -81,21 +95,22 @@ class _Blocks(HTMLParser):
         odds = ELEMENTS.get(tag, 0.0)
         for name, value in attrs:
             if value and name in ("class", "id", "role"):
-                words = set(_words.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-                if words & BOILERPLATE_WORDS:
-                    odds += BOILERPLATE_HINT
-                elif words & CONTENT_WORDS:
-                    odds += CONTENT_HINT
+                odds += max(hint(value), 0.0) if tag in WRAPPERS else hint(value)
             elif name in ("hidden", "aria-hidden") and value != "false":
                 odds += BOILERPLATE_HINT
         self.count += 1
-        self.open.append((tag, self.count, self.open[-1][2] + odds))
+        around = 0.0 if tag == "main" else self.open[-1][2]  # a page's main part is so wherever it stands
+        self.open.append((tag, self.count, around + odds))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash ends no element in HTML
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip `<![` and what follows up to the next `>`, as browsers do."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def _end_before(self, tag: str) -> None:
         """End what a new block element ends without a tag: an open paragraph, or a sibling of its kind."""
         ends = SELF_CLOSING.get(tag, set()) | {"p"}
@@ -169,42 +184,22 @@ def closeness(a: Block, b: Block) -> float:
 def minimum_cut(odds: list[float], edges: list[float]) -> list[bool]:
     """Which blocks stay with the source when odds are terminal capacities and edges join neighbours.
 
-    A block with positive odds is tied to the source, one with negative odds to
-    the sink.  Flow is pushed along shortest paths until none is left.
+    A block with positive odds is tied to the source, one with negative odds to the
+    sink.  Blocks form a chain, so one pass finds the most that can flow up to each
+    block, which is the least to cut for either side of it, and a pass back reads off
+    the sides.
     """
-    spare = list(odds)  # what the source can still give, or below 0 the sink still take
-    onward, back = list(edges), list(edges)  # capacity left from block k to k + 1, and the other way
-    tiny = 1e-9
-
-    def reached(start: deque[int]) -> dict[int, int]:
-        """Blocks that flow can get to, with the block before each; ends at one that the sink can take from."""
-        before = {k: -1 for k in start}
-        while start:
-            k = start.popleft()
-            if spare[k] < -tiny:
-                before[-1] = k
-                break
-            for to, room in ((k + 1, onward[k] if k + 1 < len(spare) else 0.0), (k - 1, back[k - 1] if k else 0.0)):
-                if room > tiny and to not in before:
-                    before[to] = k
-                    start.append(to)
-        return before
-
-    while True:
-        before = reached(deque(k for k, own in enumerate(spare) if own > tiny))
-        if -1 not in before:
-            return [k in before for k in range(len(spare))]
-        path = [before[-1]]
-        while before[path[-1]] != -1:
-            path.append(before[path[-1]])
-        path.reverse()
-        steps = [(onward, back, a) if b > a else (back, onward, b) for a, b in zip(path, path[1:])]
-        flow = min(spare[path[0]], -spare[path[-1]], *(room[k] for room, _, k in steps))
-        spare[path[0]] -= flow
-        spare[path[-1]] += flow
-        for room, other, k in steps:
-            room[k] -= flow
-            other[k] += flow
+    kept = dropped = 0.0  # the cheapest cut of the blocks so far if the last one stays with the source, or the sink
+    turns = []
+    for own, edge in zip(odds, [0.0, *edges]):
+        turns.append((dropped + edge < kept, kept + edge < dropped))  # whether the block before is better off on the other side
+        kept, dropped = min(kept, dropped + edge) + max(-own, 0.0), min(dropped, kept + edge) + max(own, 0.0)
+    sides = []
+    stays = kept < dropped
+    for after_kept, after_dropped in reversed(turns):
+        sides.append(stays)
+        stays ^= after_kept if stays else after_dropped
+    return sides[::-1]
 
 
 def main_text(html: str | None) -> str:

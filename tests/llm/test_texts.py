@@ -117,6 +117,30 @@ def test_main_text(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == [text, "", "", "", ""]
 
 
+SENTENCE = "The first paragraph of the article says rather a lot about fish and chips, and more about peas."
+
+
+@pytest.mark.parametrize("before", [
+    '<body class="home has-sidebar">', '<div class="content with-sidebar">', '<div class="page-with-sidebar">', "<![foo[x]]>",
+    '<main class="page search-ready">', '<form id="search"><main>', "<!doctype html><!foo><![endif]-->"])
+def test_wrappers_and_broken_markup_keep_the_text(before):
+    assert main_text(f"{before}<p>{SENTENCE}</p>") == SENTENCE
+
+
+def test_short_paragraphs_and_neighbours():
+    assert main_text("<div><p>Two words.</p><p>Three more words.</p></div>") == "Two words. Three more words."
+    assert main_text(f"<p>{SENTENCE}</p><![ x") == SENTENCE
+    assert main_text(f'<div class="siteComments"><p>{SENTENCE}</p></div>') == ""
+    # Alone, a short line without a paragraph of its own is dropped; within an article's text the cut keeps it.
+    assert main_text("<div><div>Short line</div></div>") == ""
+    long = f"{SENTENCE} {SENTENCE}"
+    assert main_text(f"<div><div>{long}</div><div>Short line</div><div>{long}</div></div>") == f"{long} Short line {long}"
+
+
+def test_pages_of_very_many_blocks():
+    assert main_text(f"<p>{SENTENCE} {SENTENCE}</p><nav>x</nav>" * 30_000) == " ".join([SENTENCE] * 60_000)
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(2)
     for _ in range(100):
