@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from revcycle.functions.times import moment
 from revcycle.operators import (coverage, history, incremental, latest, lifecycle, quality, remits,
                                 reports, snapshot, staging)
+from revcycle.plans.build import relations
 from revcycle.plans.warehouse import Warehouse, warehouse_for
 from revcycle.sources.tables import publish_table, read_feeds
 
@@ -26,25 +27,6 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return warehouse_for(spark, root)
 
 
-def _relations(wh: Warehouse) -> dict[str, DataFrame]:
-    return {
-        "stage_eligibility": wh.staged_eligibility,
-        "staged_claim_headers": wh.staged_claim_headers,
-        "staged_claim_lines": wh.staged_claim_lines,
-        "staged_remits": wh.staged_remits,
-        "eligibility_history": wh.eligibility_history,
-        "latest_eligibility": wh.latest_eligibility,
-        "claim_header_history": wh.claim_header_history,
-        "latest_claim_headers": wh.latest_claim_headers,
-        "claim_line_history": wh.claim_line_history,
-        "latest_claim_lines": wh.latest_claim_lines,
-        "remit_history": wh.remit_history,
-        "latest_remits": wh.latest_remits,
-        "remit_line_totals": wh.remit_line_totals,
-        "claim_line_fact": wh.claim_line_fact,
-    }
-
-
 # Staging, histories and latest views.
 
 def stage_eligibility(spark: SparkSession, root: str) -> DataFrame:
@@ -285,12 +267,12 @@ def check_remit_alignment(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations per declared test; each run's report is stored in a folder of its own."""
-    report = quality.quality_report(_relations(_wh(spark, root)))
+    report = quality.quality_report(relations(_wh(spark, root)))
     return spark.read.parquet(publish_table(report, _scratch(spark, "quality-report")))
 
 
 def duplicate_key_values(spark: SparkSession, root: str) -> DataFrame:
-    return quality.duplicate_key_values(_relations(_wh(spark, root)))
+    return quality.duplicate_key_values(relations(_wh(spark, root)))
 
 
 def reconcile_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from revcycle.functions.keys import version_hash
 from revcycle.functions.ordering import OrderItem, latest_per_key
 from revcycle.operators.incremental import newer_than_watermark, upsert
-from revcycle.schemas import OPEN_COVERAGE_END
+from revcycle.schemas import OPEN_COVERAGE_END, raw_schema
 
 HEADER_VERSION = ("claim_id", "claim_status", "total_charge", "updated_at")
 LINE_VERSION = ("claim_id", "line_num", "paid_amount", "charge_amount", "_ingested_at")
@@ -78,10 +78,22 @@ def claim_line_history(previous: DataFrame | None, staged: DataFrame) -> DataFra
 
 
 def remit_history(previous: DataFrame | None, staged: DataFrame) -> DataFrame:
-    """New remit versions; a remit re-delivered in a later load is a second row."""
+    """New remit versions; a remit re-delivered in a later load is a second row.
+
+    The columns follow the feed: those it gained come last, those it lost are
+    missing.  A lost column that tells versions apart stays, as NULL.  Append the
+    rows to a stored history of other columns with ``incremental.append_synced``.
+    """
+    types = {f.name: f.dataType for f in raw_schema("remits").fields}
+    for lost in set(REMIT_VERSION) - set(staged.columns):
+        staged = staged.withColumn(lost, F.lit(None).cast(types[lost]))
+    if previous is not None:
+        for lost in set(REMIT_VERSION) - set(previous.columns):
+            previous = previous.withColumn(lost, F.lit(None).cast(types[lost]))
+    columns = [c for c in REMIT_HISTORY_COLUMNS if c in staged.columns]
+    columns += [c for c in staged.columns if c not in columns]
     order = [("source_filename", "desc_nulls_last")]
-    return _append_versions(previous, staged, REMIT_VERSION, order, "remit_sk", (),
-                            columns=REMIT_HISTORY_COLUMNS)
+    return _append_versions(previous, staged, REMIT_VERSION, order, "remit_sk", (), columns=columns)
 
 
 def normalize_coverage(staged: DataFrame, as_of: _dt.date) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.functions.joins import lookup_join
+from revcycle.functions.joins import any_null, lookup_join
 from revcycle.functions.measures import status_denied
 from revcycle.schemas import COVERAGE_TEST_OPEN_END
 
@@ -35,27 +35,38 @@ def check_unique_combination(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*cols).count().where(F.col("count") > 1)
 
 
+def _outside_coverage():
+    day = F.to_date("service_from")
+    end = F.coalesce("coverage_end", F.lit(COVERAGE_TEST_OPEN_END))
+    known = F.col("service_from").isNotNull() & F.col("coverage_start").isNotNull()
+    return known & (F.col("in_coverage_at_service") == 1) & ((day < F.col("coverage_start")) | (day > end))
+
+
+def _named_rules() -> dict:
+    """What the named tests of the fact reject."""
+    return {
+        "check_denied_without_code": status_denied() & F.col("latest_denial_code_final").isNull(),
+        "check_coverage_flag": _outside_coverage(),
+        "check_remit_alignment": F.col("last_remit_dt_final").isNotNull() & F.coalesce(
+            "allowed_amount_final", "paid_amount_final", "adjustment_amount_final").isNull(),
+    }
+
+
 def check_denied_without_code(fact: DataFrame) -> DataFrame:
     """Lines with status exactly 'Denied' but no final denial code."""
-    return fact.where(status_denied() & F.col("latest_denial_code_final").isNull()).select(
+    return fact.where(_named_rules()["check_denied_without_code"]).select(
         "claim_id", "line_num", "claim_status", "latest_denial_code_claim", "latest_denial_code_final")
 
 
 def check_coverage_flag(fact: DataFrame) -> DataFrame:
     """Lines flagged in coverage whose service date is outside the coverage range."""
-    day = F.to_date("service_from")
-    end = F.coalesce("coverage_end", F.lit(COVERAGE_TEST_OPEN_END))
-    known = F.col("service_from").isNotNull() & F.col("coverage_start").isNotNull()
-    bad = known & (F.col("in_coverage_at_service") == 1) & ((day < F.col("coverage_start")) | (day > end))
-    return fact.where(bad).select("claim_id", "line_num", "service_from", "coverage_start", "coverage_end",
-                                  "in_coverage_at_service")
+    return fact.where(_named_rules()["check_coverage_flag"]).select(
+        "claim_id", "line_num", "service_from", "coverage_start", "coverage_end", "in_coverage_at_service")
 
 
 def check_remit_alignment(fact: DataFrame) -> DataFrame:
     """Lines with a final remit date but no final allowed, paid or adjustment amount."""
-    bad = F.col("last_remit_dt_final").isNotNull() & F.coalesce(
-        "allowed_amount_final", "paid_amount_final", "adjustment_amount_final").isNull()
-    return fact.where(bad).select("claim_id", "line_num", "last_remit_dt_final")
+    return fact.where(_named_rules()["check_remit_alignment"]).select("claim_id", "line_num", "last_remit_dt_final")
 
 
 @dataclass(frozen=True)
@@ -82,11 +93,7 @@ _DECLARED = [
     ("remit_line_totals", ["claim_id", "line_num"], [], []),
     ("claim_line_fact", ["claim_id", "line_num", "member_id"], [], [("claim_id", "line_num")]),
 ]
-_NAMED = {
-    "check_denied_without_code": check_denied_without_code,
-    "check_coverage_flag": check_coverage_flag,
-    "check_remit_alignment": check_remit_alignment,
-}
+NAMED_TESTS = ("check_denied_without_code", "check_coverage_flag", "check_remit_alignment")
 
 
 def declared_tests() -> list[Test]:
@@ -97,37 +104,41 @@ def declared_tests() -> list[Test]:
         tests += [Test(rel, "unique", (c,)) for c in uq]
         tests += [Test(rel, "unique_combination", tuple(c)) for c in uc]
         if rel == "claim_line_fact":
-            tests += [Test(rel, name) for name in _NAMED]
+            tests += [Test(rel, name) for name in NAMED_TESTS]
     return tests
 
 
+def _violations(rel: str, df: DataFrame, not_null: Sequence[str], key: Sequence[str] | None, null_keys: bool) -> DataFrame:
+    """Counts of one relation's tests in one pass; rows of one key are counted together, before the shuffle where possible.
+
+    ``null_keys`` tells whether keys with a NULL count as repeated too.
+    """
+    counts = [F.count_if(F.col(c).isNull()).alias(f"_null{i}") for i, c in enumerate(not_null)]
+    labels = [("not_null", c) for c in not_null]
+    if rel == "claim_line_fact":
+        rules = _named_rules()
+        counts += [F.count_if(bad).alias(f"_bad{i}") for i, bad in enumerate(rules.values())]
+        labels += [(name, "") for name in rules]
+    names = [f"_null{i}" for i in range(len(not_null))] + [f"_bad{i}" for i in range(len(counts) - len(not_null))]
+    if key:
+        repeated = F.col("_rows") > 1
+        if not null_keys:
+            repeated &= ~any_null(key)
+        df = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"), *counts)
+        counts = [*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names), F.count_if(repeated).alias("_repeated")]
+        labels.append(("unique_combination" if null_keys else "unique", ",".join(key)))
+        names.append("_repeated")
+    stack = ", ".join(f"'{check}', '{columns}', {name}" for (check, columns), name in zip(labels, names))
+    return df.agg(*counts).select(F.lit(rel).alias("relation"),
+                                  F.expr(f"stack({len(names)}, {stack}) as (check_name, column_names, violations)"))
+
+
 def quality_report(relations: Mapping[str, DataFrame]) -> DataFrame:
     """Violation counts of every declared test: relation, check_name, column_names, violations.
 
-    Not-null tests of one relation share a single pass; each unique test is
-    one grouped count of repeated values.
+    Each relation is read once for all its tests.
     """
-    parts: list[DataFrame] = []
-    for rel, nn, uq, uc in _DECLARED:
-        df = relations[rel]
-        if nn:
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_nn{i}") for i, c in enumerate(nn)])
-            stack = ", ".join(f"'{c}', _nn{i}" for i, c in enumerate(nn))
-            parts.append(counts.select(F.lit(rel).alias("relation"), F.lit("not_null").alias("check_name"),
-                                       F.expr(f"stack({len(nn)}, {stack}) as (column_names, violations)")))
-        for c in uq:
-            n = check_unique(df, c).agg(F.count(F.lit(1)).alias("violations"))
-            parts.append(n.select(F.lit(rel).alias("relation"), F.lit("unique").alias("check_name"),
-                                  F.lit(c).alias("column_names"), "violations"))
-        for cols in uc:
-            n = check_unique_combination(df, list(cols)).agg(F.count(F.lit(1)).alias("violations"))
-            parts.append(n.select(F.lit(rel).alias("relation"), F.lit("unique_combination").alias("check_name"),
-                                  F.lit(",".join(cols)).alias("column_names"), "violations"))
-        if rel == "claim_line_fact":
-            for name, check in _NAMED.items():
-                n = check(df).agg(F.count(F.lit(1)).alias("violations"))
-                parts.append(n.select(F.lit(rel).alias("relation"), F.lit(name).alias("check_name"),
-                                      F.lit("").alias("column_names"), "violations"))
+    parts = [_violations(rel, relations[rel], nn, uc[0] if uc else uq, bool(uc)) for rel, nn, uq, uc in _DECLARED]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -15,8 +15,10 @@ import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revcycle.operators import enrich, fact, history, latest, remits, snapshot, staging
+from revcycle.schemas import FEEDS
 from revcycle.sources.tables import Feeds, read_feeds
 
 DEFAULT_AS_OF = _dt.date(2025, 7, 1)
@@ -126,24 +128,36 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return root or None
 
 
-_SESSION_WAREHOUSES: dict[tuple, Warehouse] = {}
+def input_mark(spark: SparkSession, root: str) -> tuple:
+    """A mark of the raw tables' files: their number, and a sum over their paths, lengths and times of change.
+
+    Only the file listing is read.  Any load, withdrawal or rewrite changes the mark.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+               .load([f"{root.rstrip('/')}/{feed}.parquet" for feed in FEEDS]).select("path", "length", "modificationTime"))
+    return tuple(listing.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+
+
+# The newest warehouse of each application, input folder and date, with the mark of its input.
+_SESSION_WAREHOUSES: dict[tuple, tuple[tuple, Warehouse]] = {}
 
 
 def warehouse_for(spark: SparkSession, root: str, as_of: _dt.date = DEFAULT_AS_OF) -> Warehouse:
-    """The warehouse of the raw tables under ``root``, built once per application.
+    """The warehouse of the raw tables under ``root``, built once per application and state of these tables.
 
-    Stored layers go below the session's checkpoint folder, in a folder
-    named for this application and input, so runs never share state.
+    After a load the next call starts a new warehouse, so every report sees the
+    new rows.  Stored layers go below the session's checkpoint folder, in a folder
+    named for this application, the input and its state, so runs never share state.
     """
     app = spark.sparkContext.applicationId
-    key = (app, root, as_of)
-    wh = _SESSION_WAREHOUSES.get(key)
-    if wh is None:
+    mark = input_mark(spark, root)
+    known, wh = _SESSION_WAREHOUSES.get((app, root, as_of), (None, None))
+    if known != mark:
         base = checkpoint_root(spark)
         store = None
         if base:
-            tag = hashlib.md5(f"{root}|{as_of}".encode()).hexdigest()[:12]
+            tag = hashlib.md5(f"{root}|{as_of}|{mark}".encode()).hexdigest()[:12]
             store = f"{base.rstrip('/')}/revcycle-{app}/{tag}"
         wh = Warehouse(spark, read_feeds(spark, root), as_of, store)
-        _SESSION_WAREHOUSES[key] = wh
+        _SESSION_WAREHOUSES[app, root, as_of] = mark, wh
     return wh
