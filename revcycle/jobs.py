@@ -9,14 +9,16 @@ stored tables.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.functions.times import moment
-from revcycle.operators import (coverage, history, incremental, latest, lifecycle, quality, remits,
-                                reports, snapshot, staging)
+from revcycle.operators import (coverage, deidentify, encounters, history, incremental, latest, lifecycle, quality,
+                                receivables, remits, reports, staging)
 from revcycle.plans.build import relations
+from revcycle.plans.daily import DailyTables
 from revcycle.plans.warehouse import Warehouse, warehouse_for
 from revcycle.sources.tables import publish_table, read_feeds
 
@@ -251,6 +253,34 @@ def late_header_versions(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.late_header_versions(_wh(spark, root).claim_header_history)
 
 
+def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return receivables.receivables_aging(wh.claim_header_history, wh.claim_line_history, wh.feeds.remits)
+
+
+def unpaid_claims_estimate(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return receivables.unpaid_claims_estimate(wh.claim_line_fact, wh.feeds.remits)
+
+
+def hospital_readmissions(spark: SparkSession, root: str) -> DataFrame:
+    return encounters.hospital_readmissions(_wh(spark, root).latest_claim_headers)
+
+
+def repeated_services(spark: SparkSession, root: str) -> DataFrame:
+    return encounters.repeated_services(_wh(spark, root).claim_line_fact)
+
+
+def deidentified_claim_lines(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """The de-identified fact, stored as a table of its own.
+
+    Without a ``secret`` each extract gets a new random one, so keys link no two extracts.
+    """
+    wh = _wh(spark, root)
+    lines = deidentify.deidentified_claim_lines(wh.claim_line_fact, wh.member_dimension, secret or secrets.token_bytes(32))
+    return spark.read.parquet(publish_table(lines, _scratch(spark, "deidentified")))
+
+
 # Data tests and reconciliation.
 
 def check_denied_without_code(spark: SparkSession, root: str) -> DataFrame:
@@ -316,6 +346,7 @@ def watermark_filter(spark: SparkSession, root: str, split: _dt.datetime = LOAD_
 # Composed plans: full build and incremental refresh.
 
 REFRESH_SINCE = _dt.datetime(2024, 7, 1)
+ALL_DATES = 1_000_000
 
 
 def _scratch(spark: SparkSession, tag: str) -> str:
@@ -333,31 +364,42 @@ def full_refresh_build(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, root, _scratch(spark, "build"))
 
 
-def _previous_state(spark: SparkSession, root: str, since: _dt.datetime) -> Warehouse:
-    feeds = read_feeds(spark, root).loaded_before(since)
-    return Warehouse(spark, feeds, store=_scratch(spark, "previous"))
+def _run_twice(spark: SparkSession, root: str, since: _dt.datetime) -> DailyTables:
+    """Daily tables built from the loads before ``since``, then brought up to date with all later loads in one run."""
+    feeds, store = read_feeds(spark, root), _scratch(spark, "daily")
+    DailyTables(spark, feeds.loaded_before(since), store).run(ALL_DATES, test=False)
+    tables = DailyTables(spark, feeds, store)
+    tables.run(ALL_DATES, test=False)
+    return tables
 
 
 def refresh_enriched_incremental(spark: SparkSession, root: str,
                                  since: _dt.datetime = REFRESH_SINCE) -> DataFrame:
-    """Enriched lines as of ``since``, refreshed with every later load and stored as a new version."""
-    from revcycle.plans.refresh import refresh_enriched
-    previous = _previous_state(spark, root, since).enriched_claim_lines
-    stored = publish_table(refresh_enriched(previous, _wh(spark, root), since), _scratch(spark, "enriched"))
-    out = spark.read.parquet(stored)
-    return out.select("claim_id", "line_num", "member_id", "payer_id", "plan_id", "allowed_amount", "paid_amount",
-                      "adjustment_amount", "latest_denial_code", "last_remit_dt", "denial_flag", "_ingested_at_hwm")
+    """Enriched lines as of ``since``, refreshed with every later load."""
+    return _run_twice(spark, root, since).table("enriched_claim_lines").select(
+        "claim_id", "line_num", "member_id", "payer_id", "plan_id", "allowed_amount", "paid_amount",
+        "adjustment_amount", "latest_denial_code", "last_remit_dt", "denial_flag", "_ingested_at_hwm")
 
 
 def refresh_fact_incremental(spark: SparkSession, root: str, since: _dt.datetime = REFRESH_SINCE) -> DataFrame:
-    """Claim-line fact as of ``since``, refreshed with every later load and stored as a new version."""
-    from revcycle.plans.refresh import refresh_fact
-    previous = _previous_state(spark, root, since).claim_line_fact
-    stored = publish_table(refresh_fact(previous, _wh(spark, root), since), _scratch(spark, "fact"))
-    out = spark.read.parquet(stored)
-    return out.select("claim_id", "line_num", "member_id", "payer_id", "plan_id", "claim_status", "billed_amount",
-                      "paid_amount_claim", "paid_amount_final", "latest_denial_code_final", "last_remit_dt_final",
-                      "e_sk")
+    """Claim-line fact as of ``since``, refreshed with every later load."""
+    return _run_twice(spark, root, since).table("claim_line_fact").select(
+        "claim_id", "line_num", "member_id", "payer_id", "plan_id", "claim_status", "billed_amount",
+        "paid_amount_claim", "paid_amount_final", "latest_denial_code_final", "last_remit_dt_final", "e_sk")
+
+
+def daily_incremental_run(spark: SparkSession, root: str, single_days: int = 2) -> DataFrame:
+    """The fact after the daily job has taken every load date, the last ``single_days`` in a run each.
+
+    A new store catches up on all earlier dates in its first run.
+    """
+    tables = DailyTables(spark, read_feeds(spark, root), _scratch(spark, "daily"))
+    tables.run(max(1, len(tables.next_dates(ALL_DATES)) - single_days))
+    while tables.run():
+        pass
+    return tables.table("claim_line_fact").select(
+        "claim_id", "line_num", "member_id", "payer_id", "plan_id", "claim_status", "billed_amount", "paid_amount_final",
+        "latest_denial_code_final", "last_remit_dt_final", "e_sk")
 
 
 # Approximate aggregates.

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcycle.functions.joins import semi_join
 from revcycle.functions.keys import version_hash
 from revcycle.functions.ordering import OrderItem, latest_per_key
 from revcycle.operators.incremental import newer_than_watermark, upsert
@@ -57,7 +58,8 @@ def _append_versions(previous: DataFrame | None, staged: DataFrame, version: Seq
     batch = batch.withColumn(sk_name, version_hash(batch, version, required))
     if previous is None:
         return batch
-    return unseen_versions(batch, previous, version)
+    # Only the batch's own keys are compared, so a stored history isn't shuffled for a small batch.
+    return unseen_versions(batch, semi_join(previous, batch.select(version[0]), version[:1]), version)
 
 
 def claim_header_history(previous: DataFrame | None, staged: DataFrame) -> DataFrame:

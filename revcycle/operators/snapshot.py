@@ -15,10 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcycle.functions.joins import lookup_join
+from revcycle.functions.joins import lookup_join, semi_join
 from revcycle.functions.keys import surrogate_key
 from revcycle.functions.ordering import latest_per_key
 from revcycle.functions.times import moment
+from revcycle.operators.incremental import upsert
 from revcycle.schemas import MEMBER_KEY, OPEN_COVERAGE_END, OPEN_VALIDITY_END, SNAPSHOT_TRACKED
 
 SNAPSHOT_COLUMNS = (
@@ -26,6 +27,7 @@ SNAPSHOT_COLUMNS = (
     "member_group_id", "subscriber_id", "coverage_start", "coverage_end", "dob", "gender",
     "address_zip", "state", "source_filename", "_ingested_at",
 )
+VERSION_KEY = (*MEMBER_KEY, "valid_from")
 DAILY_ORDER = [("_ingested_at", "desc_nulls_last"), ("source_filename", "desc_nulls_last"),
                ("coverage_start", "desc_nulls_last")]
 
@@ -44,62 +46,37 @@ def daily_winners(staged: DataFrame) -> DataFrame:
     return lookup_join(winners, run_at, "_batch", "inner")
 
 
-def eligibility_snapshot(staged: DataFrame) -> DataFrame:
+def eligibility_snapshot(staged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Versions of every member key from replaying all load dates in order.
 
     Columns: the snapshot's 17 columns plus ``valid_from`` and ``valid_to``
     (NULL while open).  One open version per key; validity never overlaps.
+
+    With a ``stored`` snapshot the replay goes on from its open versions.  The
+    result then holds only new versions and stored ones that have closed; merge
+    them on VERSION_KEY.
     """
-    days = daily_winners(staged)
-    by_key = Window.partitionBy(*MEMBER_KEY).orderBy("_batch")
+    days = daily_winners(staged).withColumn("_stored", F.lit(False))
+    if stored is not None:
+        touched = semi_join(stored.where(F.col("valid_to").isNull()), days, MEMBER_KEY)
+        days = days.unionByName(touched.withColumn("_stored", F.lit(True)).withColumn("_batch", F.to_date("valid_from"))
+                                .withColumnRenamed("valid_from", "_run_at").drop("e_sk", "valid_to"))
+    by_key = Window.partitionBy(*MEMBER_KEY).orderBy("_run_at")
     changed = F.lit(False)
     for c in SNAPSHOT_TRACKED:
         changed = changed | ~F.col(c).eqNullSafe(F.lag(c).over(by_key))
-    first = F.lag("_batch").over(by_key).isNull()
+    first = F.lag("_run_at").over(by_key).isNull()
     opened = days.withColumn("_opens", first | changed).where(F.col("_opens"))
-    versions = opened.withColumn("valid_from", F.col("_run_at")).withColumn(
-        "valid_to", F.lead("_run_at").over(Window.partitionBy(*MEMBER_KEY).orderBy("_batch")))
+    versions = opened.withColumn("valid_from", F.col("_run_at")).withColumn("valid_to", F.lead("_run_at").over(by_key))
+    versions = versions.where(~F.col("_stored") | F.col("valid_to").isNotNull())
     versions = versions.withColumn("e_sk", surrogate_key(versions, MEMBER_KEY))
     return versions.select(*SNAPSHOT_COLUMNS, "valid_from", "valid_to")
 
 
-def apply_snapshot_batch(previous: DataFrame | None, batch_staged: DataFrame, run_at) -> DataFrame:
-    """Apply one staged batch to a stored snapshot at ``run_at`` (check strategy).
-
-    The batch is first reduced to one row per key.  Keys without an open
-    version open one; an open version whose tracked columns differ
-    null-safely is closed at ``run_at`` and a new one opens; otherwise
-    nothing changes, and keys absent from the batch stay open.
-    """
-    body = batch_staged.drop("first_name", "last_name")
-    batch = latest_per_key(body, list(MEMBER_KEY), DAILY_ORDER)
-    batch = batch.withColumn("e_sk", surrogate_key(batch, MEMBER_KEY))
-    run = moment(run_at)
-    fresh = batch.select(*SNAPSHOT_COLUMNS).withColumn("valid_from", run).withColumn(
-        "valid_to", F.lit(None).cast("timestamp_ntz"))
-    if previous is None:
-        return fresh
-    is_open = F.col("valid_to").isNull()
-    closed = previous.where(~is_open)
-    open_rows = previous.where(is_open)
-    o = open_rows.alias("o")
-    b = batch.withColumn("_in_batch", F.lit(True)).alias("b")
-    match = None
-    for k in MEMBER_KEY:
-        e = F.col(f"o.{k}").eqNullSafe(F.col(f"b.{k}"))
-        match = e if match is None else match & e
-    differs = F.lit(False)
-    for c in SNAPSHOT_TRACKED:
-        differs = differs | ~F.col(f"o.{c}").eqNullSafe(F.col(f"b.{c}"))
-    joined = o.join(b, match, "full_outer")
-    has_open = F.col("o.valid_from").isNotNull()
-    has_new = F.col("b._in_batch").isNotNull()
-    keep_open = joined.where(has_open & (~has_new | ~differs)).select("o.*")
-    close = joined.where(has_open & has_new & differs).select("o.*").withColumn("valid_to", run)
-    opens = joined.where(has_new & (~has_open | differs)).select("b.*")
-    opens = opens.select(*SNAPSHOT_COLUMNS).withColumn("valid_from", run).withColumn(
-        "valid_to", F.lit(None).cast("timestamp_ntz"))
-    return closed.unionByName(keep_open).unionByName(close).unionByName(opens)
+def apply_snapshot_batch(previous: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """The whole next snapshot after the load dates in ``staged``; keys absent from them stay as they are."""
+    changes = eligibility_snapshot(staged, previous)
+    return changes if previous is None else upsert(previous, changes, VERSION_KEY, null_safe=True)
 
 
 def member_dimension(snapshot: DataFrame) -> DataFrame:

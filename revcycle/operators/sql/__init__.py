@@ -40,6 +40,11 @@ def reference_sql(name: str) -> str:
         if name not in LAYER_TABLES:
             raise KeyError(name)
         body = f"SELECT * FROM {name}"
+    return followed_by(body)
+
+
+def followed_by(body: str) -> str:
+    """One DuckDB statement: the layers' common table expressions, then ``body``, which may have its own."""
     ctes = ",\n".join(_read(layer).strip() for layer in LAYERS)
     head = body.lstrip()
     if head[:4].upper() == "WITH":

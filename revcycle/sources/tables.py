@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.functions.times import moment
@@ -34,7 +35,10 @@ class Feeds:
 
     def loaded_before(self, ts) -> "Feeds":
         """The feeds as they stood before load time ``ts`` (lookups unchanged)."""
-        cut = F.col("_ingested_at") < moment(ts)
+        return self.where(F.col("_ingested_at") < moment(ts))
+
+    def where(self, cut: Column) -> "Feeds":
+        """The feeds' rows for which ``cut`` holds (lookups unchanged)."""
         return Feeds(self.eligibility.where(cut), self.claim_headers.where(cut),
                      self.claim_lines.where(cut), self.remits.where(cut),
                      self.providers, self.payers)
@@ -46,6 +50,16 @@ def read_feeds(spark: SparkSession, root: str) -> Feeds:
                    ("eligibility", "claim_headers", "claim_lines", "remits", "providers", "payers")))
 
 
+def read_if_stored(spark: SparkSession, *paths: str) -> DataFrame | None:
+    """The Parquet table at ``paths`` with the columns of all its files, or None if nothing is there yet."""
+    try:
+        return spark.read.option("mergeSchema", True).parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a result to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)

@@ -164,8 +164,7 @@ def test_snapshot_batch_by_batch_equals_replay(spark):
     b3 = [{**base, "state": "NY", "_ingested_at": dt.datetime(2024, 1, 3, 4)}]
     s = None
     for rows in (b1, b2, b3):
-        s = snapshot.apply_snapshot_batch(s, staging.stage_eligibility(raw(spark, "eligibility", rows)),
-                                          rows[0]["_ingested_at"])
+        s = snapshot.apply_snapshot_batch(s, staging.stage_eligibility(raw(spark, "eligibility", rows)))
     replay = _snap(spark, b1 + b2 + b3)
     cols = ["member_id", "state", "valid_from", "valid_to"]
     assert sorted(s.select(cols).collect(), key=str) == sorted(replay.select(cols).collect(), key=str)
