@@ -45,10 +45,11 @@ def deidentified_claim_lines(fact: DataFrame, dimension: DataFrame, secret: byte
     lines = fact.join(person, "e_sk", "left")
     day = F.to_date("service_from")
     born = F.when((F.col("dob") != F.lit(MISSING_BIRTH_DATE)) & (F.col("dob") <= day), F.col("dob"))
+    age = completed_years(born, day)
     area = F.substring("address_zip", 1, 3)
     zip3 = F.when(F.col("address_zip").rlike("^[0-9]{5}"), F.when(area.isin(*SMALL_AREAS), "000").otherwise(area))
     return lines.select(
         keyed_hash(F.concat(F.lit("claim:"), "claim_id"), secret).alias("claim_key"), "line_num",
         keyed_hash(F.concat(F.lit("member:"), "member_id"), secret).alias("member_key"), "payer_id", "product_type",
-        "provider_specialty", F.year(day).alias("service_year"), F.least(completed_years(born, day), F.lit(OLDEST)).alias("age"),
+        "provider_specialty", F.year(day).alias("service_year"), F.when(age > OLDEST, OLDEST).otherwise(age).alias("age"),
         "gender", "state", zip3.alias("zip3"), "cpt_code", "icd_code", "claim_status", "billed_amount", "paid_amount_final")
