@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcycle.functions.joins import semi_join
 from revcycle.operators import history, latest, remits, staging
 from revcycle.schemas import raw_schema
 from revcycle.streaming.changelog import current_state, write_changes
@@ -45,14 +46,6 @@ def _stored_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     return df.where(F.col("_batch") < batch_id).drop("_batch")
 
 
-def _touched(df: DataFrame, keys: DataFrame, cols: list[str]) -> DataFrame:
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(keys[c])
-        cond = e if cond is None else cond & e
-    return df.join(keys, cond, "left_semi")
-
-
 def _apply_versions(spark: SparkSession, staged: DataFrame, batch_id: int, history_path: str,
                     build_history, keys: list[str], rebuild, out: str) -> None:
     """Append this batch's unseen versions, then recompute the touched keys from the history.
@@ -64,7 +57,7 @@ def _apply_versions(spark: SparkSession, staged: DataFrame, batch_id: int, histo
     write_changes(build_history(previous, staged), batch_id, history_path)
     history = spark.read.parquet(history_path).where(F.col("_batch") <= batch_id).drop("_batch")
     touched = spark.read.parquet(f"{history_path}/_batch={batch_id}").select(*keys).distinct()
-    write_changes(rebuild(_touched(history, touched, keys)), batch_id, out)
+    write_changes(rebuild(semi_join(history, touched, keys)), batch_id, out)
 
 
 def run_remit_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -93,7 +86,8 @@ def run_latest_headers(spark: SparkSession, source: str, out: str, checkpoint: s
 
     Each micro-batch appends unseen header versions to the header history
     (a re-delivered version adds nothing) and re-picks the latest header of
-    the claims it touched, so a late older version never wins.
+    the claims it touched, so a late older version never wins.  Loads must arrive in
+    order over the batches, as a re-delivered version keeps its first load time.
     """
     history_path = f"{out.rstrip('/')}/history"
     latest_path = f"{out.rstrip('/')}/latest"

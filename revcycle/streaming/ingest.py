@@ -29,7 +29,7 @@ def landing_stream(spark: SparkSession, feed: str, root: str) -> DataFrame:
     if feed == "claim_headers":
         text = reader.json(path)
     else:
-        text = reader.option("header", True).option("escape", '"').option("nullValue", "\\N").csv(path)
+        text = reader.option("header", True).option("escape", '"').option("nullValue", "\\N").option("multiLine", True).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)
