@@ -40,9 +40,10 @@ def member_months(history: DataFrame, first_month: _dt.date = _dt.date(2022, 1,
     (at most the window's length), then members are counted per month.
     """
     lo_bound, hi_bound = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
-    h = _usable(history).select("member_id", "payer_id", "product_type",
-                                F.greatest(F.trunc("coverage_start", "month"), lo_bound).alias("_from"),
-                                F.least(F.trunc("coverage_end", "month"), hi_bound).alias("_to"))
+    h = _usable(history).where(F.col("coverage_start") <= F.col("coverage_end"))
+    h = h.select("member_id", "payer_id", "product_type",
+                 F.greatest(F.trunc("coverage_start", "month"), lo_bound).alias("_from"),
+                 F.least(F.trunc("coverage_end", "month"), hi_bound).alias("_to"))
     h = h.where(F.col("_to").isNotNull() & (F.col("_from") <= F.col("_to")))
     months = h.select("member_id", "payer_id", "product_type",
                       F.explode(F.sequence("_from", "_to", F.expr("interval 1 month"))).alias("month"))

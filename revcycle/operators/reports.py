@@ -174,7 +174,7 @@ def classify_coverage_gap(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     dimension (one row per key) and one left join replace two semi joins.
     """
     keys = ["member_id", "payer_id", "plan_id"]
-    bounds = dimension.where(F.col("member_id").isNotNull() & F.col("payer_id").isNotNull()
+    bounds = coverage_spans(dimension).where(F.col("member_id").isNotNull() & F.col("payer_id").isNotNull()
                              & F.col("plan_id").isNotNull()).groupBy(*keys).agg(
         F.max("cov_valid_from").alias("_max_from"), F.min("cov_valid_to").alias("_min_to"))
     lines = fact.where(F.col("e_sk").isNull()).select(*keys, F.to_date("service_from").alias("_day"))
