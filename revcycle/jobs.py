@@ -263,6 +263,15 @@ def unpaid_claims_estimate(spark: SparkSession, root: str) -> DataFrame:
     return receivables.unpaid_claims_estimate(wh.claim_line_fact, wh.feeds.remits)
 
 
+def other_payer_coverage(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return coverage.other_payer_coverage(wh.claim_line_fact, wh.feeds.eligibility)
+
+
+def denial_hot_spots(spark: SparkSession, root: str) -> DataFrame:
+    return reports.denial_hot_spots(_wh(spark, root).claim_line_fact)
+
+
 def hospital_readmissions(spark: SparkSession, root: str) -> DataFrame:
     return encounters.hospital_readmissions(_wh(spark, root).latest_claim_headers)
 

@@ -1,4 +1,4 @@
-"""Coverage analyses over the eligibility history: gaps and member-months."""
+"""Coverage analyses: gaps, member-months, and lines that another payer covers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revcycle.functions.joins import join_candidates
 from revcycle.functions.measures import MONEY, rounded_ratio
+from revcycle.functions.ordering import latest_per_key
+from revcycle.schemas import OPEN_COVERAGE_END
 
 
 def _usable(history: DataFrame) -> DataFrame:
@@ -63,3 +66,26 @@ def pmpm_by_payer_product(fact: DataFrame, months: DataFrame) -> DataFrame:
     paid = F.coalesce(F.col("_paid"), F.lit(0).cast(MONEY))
     return df.select(*[months[k] for k in keys], "member_months", paid.cast(MONEY).alias("total_paid"),
                      rounded_ratio(paid, F.col("member_months")).alias("pmpm"))
+
+
+def other_payer_coverage(fact: DataFrame, raw_eligibility: DataFrame) -> DataFrame:
+    """Lines whose payer didn't cover the member on the day of service, with each payer that did.
+
+    Of a coverage period that was delivered several times, the latest delivery counts.
+    A member's periods join as one array, so no line is multiplied before the answer.
+    """
+    known = raw_eligibility.where(F.col("member_id").isNotNull() & F.col("payer_id").isNotNull() & F.col("coverage_start").isNotNull())
+    periods = latest_per_key(known, ["member_id", "payer_id", "plan_id", "coverage_start"], [
+        ("_ingested_at", "desc_nulls_last"), ("source_file", "desc_nulls_last"), ("coverage_end", "desc_nulls_first")])
+    periods = periods.select("member_id", F.col("payer_id").alias("_payer"), F.col("coverage_start").alias("_from"),
+                             F.coalesce("coverage_end", F.lit(OPEN_COVERAGE_END)).alias("_to"))
+    lines = fact.where(F.col("member_id").isNotNull() & F.col("service_from").isNotNull()
+                       & ~F.col("claim_status").eqNullSafe("Voided")).select(
+        "claim_id", "line_num", "member_id", "payer_id", F.to_date("service_from").alias("service_date"), "billed_amount", "paid_amount_final")
+    lines = join_candidates(lines, periods, ["member_id"], ["_payer", "_from", "_to"], "_periods", ["claim_id", "line_num"])
+    day = F.col("service_date")
+    payers = F.array_distinct(F.transform(F.filter("_periods", lambda p: (p["_from"] <= day) & (day <= p["_to"])), lambda p: p["_payer"]))
+    return (lines.withColumn("_payers", payers)
+            .where(~F.coalesce(F.array_contains("_payers", F.col("payer_id")), F.lit(False)))
+            .select("claim_id", "line_num", F.explode("_payers").alias("covering_payer_id"), "member_id", "payer_id", "service_date",
+                    "billed_amount", "paid_amount_final"))

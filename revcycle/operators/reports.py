@@ -309,3 +309,29 @@ def monthly_paid_trend(fact: DataFrame, origin: _dt.date = _dt.date(2022, 1, 1))
     intercept = F.when(ok, F.col("my") - slope * F.col("mx"))
     r2 = F.when(ok & (F.col("vy") > 0), (F.col("cxy") * F.col("cxy")) / (F.col("vx") * F.col("vy")))
     return s.select("months", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r_squared"))
+
+
+def denial_hot_spots(fact: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` combinations of payer, provider, procedure and diagnosis with the most denials beyond the overall rate.
+
+    A combination fixes one to four of the columns and leaves the others NULL.  Lines
+    are counted per full combination first, so the cube works on counts.  The excess is
+    ranked as a whole number: the exact excess times the number of all lines.
+    """
+    columns = ["payer_id", "provider_id", "cpt_code", "icd_code"]
+    counts = fact.groupBy(*columns).agg(_lines().alias("n"), F.count_if(denied_by_status_or_code()).alias("d"))
+    total = counts.agg(F.sum("n"), F.sum("d")).first()
+    lines, denied = total[0] or 1, total[1] or 0
+    fixed = F.lit(False)
+    usable = F.lit(True)
+    for c in columns:
+        fixed = fixed | (F.col(f"_open_{c}") == 0)
+        usable = usable & ((F.col(f"_open_{c}") == 1) | F.col(c).isNotNull())
+    spots = counts.cube(*columns).agg(F.sum("n").alias("lines"), F.sum("d").alias("denied_lines"),
+                                      *[F.grouping(c).alias(f"_open_{c}") for c in columns]).where(fixed & usable)
+    big = "decimal(38,0)"
+    exact = (F.col("denied_lines").cast("decimal(19,0)") * F.lit(lines).cast("decimal(18,0)")
+             - F.col("lines").cast("decimal(19,0)") * F.lit(denied).cast("decimal(18,0)")).cast(big)
+    spots = spots.withColumn("_excess", exact).where(F.col("_excess") > 0)
+    top = spots.orderBy(F.desc("_excess"), *[F.col(c).asc_nulls_first() for c in columns]).limit(k)
+    return top.select(*columns, "lines", "denied_lines", (F.col("_excess").cast("double") / F.lit(float(lines))).alias("excess_denied"))
