@@ -24,13 +24,13 @@ def lookup_join(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how:
     return df.join(lookup, on, how)
 
 
-def semi_join(df: DataFrame, keys: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``cols`` occur in ``keys``, NULLs equal to each other."""
+def semi_join(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Rows of ``df`` whose ``cols`` occur in ``keys`` (``"left_anti"``: do not), NULLs equal to each other."""
     keys = keys.select(*[F.col(c).alias(f"_key_{c}") for c in cols])
     match = F.lit(True)
     for c in cols:
         match = match & F.col(c).eqNullSafe(F.col(f"_key_{c}"))
-    return df.join(keys, match, "left_semi")
+    return df.join(keys, match, how)
 
 
 def any_null(cols: Sequence[str]):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from revcycle.functions.times import moment
 from revcycle.operators import (coverage, deidentify, encounters, history, incremental, latest, lifecycle, quality,
                                 receivables, remits, reports, staging)
+from revcycle.plans import withdraw
 from revcycle.plans.build import relations
 from revcycle.plans.daily import DailyTables
 from revcycle.plans.warehouse import Warehouse, warehouse_for
+from revcycle.sources.deliveries import load_delivery
 from revcycle.sources.tables import publish_table, read_feeds
 
 LOAD_SPLIT = _dt.datetime(2024, 1, 1)
@@ -268,6 +271,20 @@ def other_payer_coverage(spark: SparkSession, root: str) -> DataFrame:
     return coverage.other_payer_coverage(wh.claim_line_fact, wh.feeds.eligibility)
 
 
+def retroactive_coverage_changes(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return coverage.retroactive_coverage_changes(wh.claim_line_fact, wh.feeds.eligibility)
+
+
+def payment_restatement(spark: SparkSession, root: str, first: _dt.datetime = _dt.datetime(2024, 7, 1),
+                        second: _dt.datetime = _dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Payments as reported at the ``first`` and the ``second`` closing, each over the rows loaded before it."""
+    feeds = read_feeds(spark, root)
+    before, after = (Warehouse(spark, feeds.loaded_before(closing), store=_scratch(spark, "closing")).claim_line_fact
+                     for closing in (first, second))
+    return receivables.payment_restatement(before, after)
+
+
 def denial_hot_spots(spark: SparkSession, root: str) -> DataFrame:
     return reports.denial_hot_spots(_wh(spark, root).claim_line_fact)
 
@@ -411,6 +428,39 @@ def daily_incremental_run(spark: SparkSession, root: str, single_days: int = 2)
         "latest_denial_code_final", "last_remit_dt_final", "e_sk")
 
 
+WITHDRAWN_LOADS = (_dt.datetime(2024, 3, 1), _dt.datetime(2024, 4, 1))
+
+
+def withdraw_files(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
+    """The fact after ``files`` (a column source_file) have been taken out of every stored table.
+
+    By default all files with a row loaded in March 2024.
+    """
+    wh = _wh(spark, root)
+    if files is None:
+        since, until = map(moment, WITHDRAWN_LOADS)
+        loads = wh.feeds.where((F.col("_ingested_at") >= since) & (F.col("_ingested_at") < until))
+        files = (loads.eligibility.select("source_file").union(loads.claim_headers.select("source_file"))
+                 .union(loads.claim_lines.select("source_file")).union(loads.remits.select("source_file")).distinct())
+    return withdraw.withdraw_files(wh, files, _scratch(spark, "withdrawn")).claim_line_fact.select(
+        "claim_id", "line_num", "member_id", "payer_id", "plan_id", "claim_status", "billed_amount", "paid_amount_final",
+        "latest_denial_code_final", "last_remit_dt_final", "source_filename", "e_sk")
+
+
+def deliveries_to_reports(spark: SparkSession, root: str, deliveries: Sequence[str]) -> DataFrame:
+    """Load each folder of delivered files into the raw tables below ``root``, and report payer performance after each.
+
+    The tables of providers and payers must be there already.
+    """
+    reported = None
+    for number, delivery in enumerate(deliveries, 1):
+        load_delivery(spark, delivery, root)
+        report = kpi_payer_performance(spark, root).select(F.lit(number).alias("delivery"), "*")
+        report = spark.read.parquet(publish_table(report, _scratch(spark, "payer-performance")))
+        reported = report if reported is None else reported.unionByName(report)
+    return reported
+
+
 # Approximate aggregates.
 
 def approx_distinct_members_by_payer(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Coverage analyses: gaps, member-months, and lines that another payer covers."""
+"""Coverage analyses: gaps, member-months, lines that another payer covers, and coverage that changed afterwards."""
 
 from __future__ import annotations
 
@@ -89,3 +89,35 @@ def other_payer_coverage(fact: DataFrame, raw_eligibility: DataFrame) -> DataFra
             .where(~F.coalesce(F.array_contains("_payers", F.col("payer_id")), F.lit(False)))
             .select("claim_id", "line_num", F.explode("_payers").alias("covering_payer_id"), "member_id", "payer_id", "service_date",
                     "billed_amount", "paid_amount_final"))
+
+
+def retroactive_coverage_changes(fact: DataFrame, raw_eligibility: DataFrame) -> DataFrame:
+    """Lines whose coverage was gained or lost after the day of service.
+
+    'gained': covered by what is known now, but not by what was known at the end of the
+    day of service, so a denial can be billed again.  'lost': the reverse, so a payment
+    is at risk.  A coverage period (member, payer, plan, start) may be delivered with
+    another end at any time; each end counts from its load until that of the next one.
+    Deliveries that repeat the end drop out before the join.
+    """
+    period = ["member_id", "payer_id", "plan_id", "coverage_start"]
+    loads = latest_per_key(_usable(raw_eligibility).select(*period, "coverage_end", "_ingested_at", "source_file"),
+                           [*period, "_ingested_at"], [("source_file", "desc_nulls_last"), ("coverage_end", "desc_nulls_first")])
+    by_load = Window.partitionBy(*period).orderBy("_ingested_at")
+    ends = loads.withColumn("_to", F.coalesce("coverage_end", F.lit(OPEN_COVERAGE_END)))
+    ends = ends.withColumn("_known", F.lag("_to").over(by_load)).where(~F.col("_to").eqNullSafe(F.col("_known")))
+    ends = ends.select("member_id", "payer_id", F.col("coverage_start").alias("_from"), "_to", F.col("_ingested_at").alias("_since"),
+                       F.lead("_ingested_at").over(by_load).alias("_until"))
+    lines = fact.where(F.col("member_id").isNotNull() & F.col("payer_id").isNotNull() & F.col("service_from").isNotNull()).select(
+        "claim_id", "line_num", "member_id", "payer_id", F.to_date("service_from").alias("service_date"), "claim_status",
+        "billed_amount", "paid_amount_final")
+    lines = join_candidates(lines, ends, ["member_id", "payer_id"], ["_from", "_to", "_since", "_until"], "_ends", ["claim_id", "line_num"])
+    day = F.col("service_date")
+    next_day = F.date_add(day, 1).cast("timestamp_ntz")
+    covering = F.filter(F.coalesce("_ends", F.array()), lambda e: (e["_from"] <= day) & (day <= e["_to"]))
+    lines = lines.withColumn("_ends", covering).withColumns({
+        "_now": F.exists("_ends", lambda e: e["_until"].isNull()),
+        "_then": F.exists("_ends", lambda e: (e["_since"] < next_day) & (e["_until"].isNull() | (e["_until"] >= next_day)))})
+    return lines.where(F.col("_now") != F.col("_then")).select(
+        "claim_id", "line_num", "member_id", "payer_id", "service_date", F.when(F.col("_now"), "gained").otherwise("lost").alias("change"),
+        "claim_status", "billed_amount", "paid_amount_final")

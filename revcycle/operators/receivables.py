@@ -1,4 +1,4 @@
-"""What payers still owe: open lines at past month ends, and an estimate of payments to come."""
+"""What payers still owe and have paid: open lines at past month ends, an estimate of payments to come, and restated payments."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from revcycle.functions.measures import MONEY
 from revcycle.functions.ordering import OrderItem, latest_per_key, order_columns
 from revcycle.operators.latest import HEADER_ORDER, LINE_ORDER
 
+_LINE_AT_CLOSING = f"struct<payer_id: string, service_month: date, paid: {MONEY}>"
+_RESTATED = ("paid_before", "from_new_lines", "from_changes", "from_moves", "paid_after")
+
 
 def month_number(day: Column) -> Column:
     """Months since year 0, so that differences count months."""
@@ -104,3 +107,32 @@ def unpaid_claims_estimate(fact: DataFrame, raw_remits: DataFrame, valuation: _d
     return newest.join(factors, "lag").join(months, "month").select(
         _first_day(F.col("month")).alias("service_month"), "paid_to_date", estimate.alias("estimated_total"),
         (estimate - F.col("paid_to_date").cast("double")).alias("estimated_unpaid"), "paid_since")
+
+
+def payment_restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Why payments per payer and service month differ between the claim-line facts of two closings.
+
+    ``paid_before`` and the three parts add up to ``paid_after``: lines that are new,
+    lines paid otherwise, and lines that moved in from, or out to, another payer or
+    month.  Both facts meet in one grouping by line, so a NULL line number is a value.
+    """
+    def closing(fact: DataFrame, own: str, other: str) -> DataFrame:
+        line = F.struct("payer_id", F.trunc("service_from", "month").alias("service_month"),
+                        F.coalesce("paid_amount_final", F.lit(0).cast(MONEY)).alias("paid"))
+        return fact.select("claim_id", "line_num", line.alias(own)).withColumn(other, F.lit(None).cast(_LINE_AT_CLOSING))
+
+    lines = closing(before, "old", "new").unionByName(closing(after, "new", "old")).groupBy("claim_id", "line_num").agg(
+        F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    old, new = F.col("old.paid"), F.col("new.paid")
+    moved = ~F.struct("old.payer_id", "old.service_month").eqNullSafe(F.struct("new.payer_id", "new.service_month"))
+
+    def share(group: str, **amounts: Column) -> Column:
+        parts = [amounts.get(c, F.lit(0)).cast(MONEY).alias(c) for c in _RESTATED]
+        return F.struct(F.col(f"{group}.payer_id").alias("payer_id"), F.col(f"{group}.service_month").alias("service_month"), *parts)
+
+    shares = (F.when(F.col("old").isNull(), F.array(share("new", from_new_lines=new, paid_after=new)))
+              .when(F.col("new").isNull(), F.array(share("old", paid_before=old, from_changes=-old)))
+              .when(moved, F.array(share("old", paid_before=old, from_moves=-old), share("new", from_moves=new, paid_after=new)))
+              .otherwise(F.array(share("new", paid_before=old, from_changes=new - old, paid_after=new))))
+    return (lines.select(F.inline(shares)).groupBy("payer_id", "service_month")
+            .agg(*[F.sum(c).cast(MONEY).alias(c) for c in _RESTATED]))

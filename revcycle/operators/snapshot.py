@@ -32,21 +32,25 @@ DAILY_ORDER = [("_ingested_at", "desc_nulls_last"), ("source_filename", "desc_nu
                ("coverage_start", "desc_nulls_last")]
 
 
-def daily_winners(staged: DataFrame) -> DataFrame:
+def run_times(staged: DataFrame) -> DataFrame:
+    """The run time of each load date: the greatest load time of all its rows.
+
+    One row per date, a size set by the calendar rather than the data.
+    """
+    return staged.groupBy(F.to_date("_ingested_at").alias("_batch")).agg(F.max("_ingested_at").alias("_run_at"))
+
+
+def daily_winners(staged: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """One row per key and load date, stamped with that date's run time.
 
-    A batch is one calendar date of ``_ingested_at``; its run time is the
-    greatest load time of the whole batch.  The run-time table has one row
-    per load date, a size set by the calendar rather than the data.
+    ``times`` has the run times where ``staged`` holds only some members' rows.
     """
     body = staged.drop("first_name", "last_name").withColumn("_batch", F.to_date("_ingested_at"))
     winners = latest_per_key(body, [*MEMBER_KEY, "_batch"], DAILY_ORDER)
-    run_at = staged.groupBy(F.to_date("_ingested_at").alias("_batch")).agg(
-        F.max("_ingested_at").alias("_run_at"))
-    return lookup_join(winners, run_at, "_batch", "inner")
+    return lookup_join(winners, run_times(staged) if times is None else times, "_batch", "inner")
 
 
-def eligibility_snapshot(staged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def eligibility_snapshot(staged: DataFrame, stored: DataFrame | None = None, times: DataFrame | None = None) -> DataFrame:
     """Versions of every member key from replaying all load dates in order.
 
     Columns: the snapshot's 17 columns plus ``valid_from`` and ``valid_to``
@@ -56,7 +60,7 @@ def eligibility_snapshot(staged: DataFrame, stored: DataFrame | None = None) ->
     result then holds only new versions and stored ones that have closed; merge
     them on VERSION_KEY.
     """
-    days = daily_winners(staged).withColumn("_stored", F.lit(False))
+    days = daily_winners(staged, times).withColumn("_stored", F.lit(False))
     if stored is not None:
         touched = semi_join(stored.where(F.col("valid_to").isNull()), days, MEMBER_KEY)
         days = days.unionByName(touched.withColumn("_stored", F.lit(True)).withColumn("_batch", F.to_date("valid_from"))

@@ -5,10 +5,14 @@ tables (eligibility, claim_headers, claim_lines, remits, providers), written
 independently of the Spark operators.  ``reference_sql(name)`` chains every
 layer into one statement ending in that query's SELECT, so a test can run it
 in DuckDB over the same raw tables and compare results with the Spark job.
+
+``{fact where <condition>}`` in a file stands for the fact over only those rows of
+the four feeds for which the condition holds.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 LAYERS = ("staged", "histories", "latest", "remit_line_totals", "snapshot", "enrich_claim_lines",
@@ -46,8 +50,14 @@ def reference_sql(name: str) -> str:
 def followed_by(body: str) -> str:
     """One DuckDB statement: the layers' common table expressions, then ``body``, which may have its own."""
     ctes = ",\n".join(_read(layer).strip() for layer in LAYERS)
-    head = body.lstrip()
+
+    def fact_over(part: re.Match) -> str:
+        feeds = ",\n".join(f"{feed} AS (SELECT * FROM main.{feed} WHERE {part[1]})"
+                           for feed in ("eligibility", "claim_headers", "claim_lines", "remits"))
+        return f"(WITH {feeds},\n{ctes}\nSELECT * FROM claim_line_fact)"
+
+    head = re.sub(r"\{fact where (.*?)\}", fact_over, body.lstrip(), flags=re.DOTALL)
     if head[:4].upper() == "WITH":
         # The query's own common table expressions follow the layers'.
         return f"WITH {ctes},\n{head[4:].lstrip()}"
-    return f"WITH {ctes}\n{body}"
+    return f"WITH {ctes}\n{head}"

@@ -135,8 +135,9 @@ class DailyTables:
         keys = None
         if since is not None:
             known = self.spark.read.parquet(f"{self.store}/{self.ledger()[-1].folder}/provider_lookup")
-            keys = publish_table(self._touched(state, batch, lookup.exceptAll(known).union(known.exceptAll(lookup))),
-                                 f"{self.store}/{folder}/touched_lines")
+            members = batch.staged_eligibility.select("member_id", "payer_id").distinct()
+            providers = lookup.exceptAll(known).union(known.exceptAll(lookup))
+            keys = publish_table(touched_lines(state, batch, members, providers), f"{self.store}/{folder}/touched_lines")
             keys = self.spark.read.parquet(keys)
         publish_table(lookup, f"{self.store}/{folder}/provider_lookup")
         put("enriched_claim_lines", recomputed_lines(state, keys))
@@ -149,15 +150,15 @@ class DailyTables:
             counts = quality.quality_report(relations(state)).withColumns({"run": F.lit(number), "folder": F.lit(folder)})
             counts.write.mode("append").parquet(f"{self.store}/tests")
 
-    def _touched(self, state: Warehouse, batch: Warehouse, providers: DataFrame) -> DataFrame:
-        """Keys of lines whose line, header, remit, eligibility, member version or provider is new in the batch."""
-        headers = state.claim_header_history
-        members = batch.staged_eligibility.select("member_id", "payer_id").distinct()
-        claims = (batch.staged_claim_headers.select("claim_id")
-                  .union(semi_join(headers, members, ["member_id", "payer_id"]).select("claim_id"))
-                  .union(semi_join(headers, providers, ["provider_id"]).select("claim_id")).distinct())
-        return (batch.staged_claim_lines.select(*LINE_KEY).union(batch.staged_remits.select(*LINE_KEY))
-                .union(semi_join(state.claim_line_history, claims, ["claim_id"]).select(*LINE_KEY)).distinct())
+
+def touched_lines(state: Warehouse, batch: Warehouse, members: DataFrame, providers: DataFrame | None = None) -> DataFrame:
+    """Keys of lines with a line, header or remit in ``batch``, or of one of these ``members`` (by payer) or ``providers``."""
+    headers = state.claim_header_history
+    claims = batch.staged_claim_headers.select("claim_id").union(semi_join(headers, members, ["member_id", "payer_id"]).select("claim_id"))
+    if providers is not None:
+        claims = claims.union(semi_join(headers, providers, ["provider_id"]).select("claim_id"))
+    return (batch.staged_claim_lines.select(*LINE_KEY).union(batch.staged_remits.select(*LINE_KEY))
+            .union(semi_join(state.claim_line_history, claims.distinct(), ["claim_id"]).select(*LINE_KEY)).distinct())
 
 
 def recomputed_lines(state: Warehouse, keys: DataFrame | None) -> DataFrame:
