@@ -27,12 +27,17 @@ LINKS = "id long, links long, low long"
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """From (id, buckets array<long>), (id, shared): the distinct buckets with company, sorted, with their sizes."""
-    flat = members.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    same = (F.count("*").alias("size"), F.bit_xor(F.xxhash64("id")).alias("mark"),
+    """From (id, buckets array<long>), (id, shared): the distinct buckets with company, sorted, with their sizes.
+
+    An item counts as one, or as its `weight` if there is such a column: as many as the
+    ordinary items that take the same memory.  So blocks are bounded by bytes too.
+    """
+    weight = F.col("weight") if "weight" in members.columns else F.lit(1)
+    flat = members.select("id", weight.cast("long").alias("weight"), F.explode(F.array_distinct("buckets")).alias("bucket"))
+    same = (F.count("*").alias("items"), F.sum("weight").alias("size"), F.bit_xor(F.xxhash64("id")).alias("mark"),
             F.min("id").alias("least"), F.max("id").alias("most"))
-    kept = (flat.groupBy("bucket").agg(*same).where("size > 1")
-            .groupBy("size", "mark", "least", "most").agg(F.min("bucket").alias("bucket"))
+    kept = (flat.groupBy("bucket").agg(*same).where("items > 1")
+            .groupBy("items", "size", "mark", "least", "most").agg(F.min("bucket").alias("bucket"))
             .select("bucket", "size"))
     return (flat.join(kept, "bucket").groupBy("id")
             .agg(F.array_sort(F.collect_list(F.struct("bucket", "size"))).alias("shared")))

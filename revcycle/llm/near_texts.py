@@ -32,6 +32,7 @@ from revcycle.llm.words import mix, shingles, slices, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+ORDINARY_SHINGLES = 4000  # a longer text takes the place of several in a cell: 1,000 such sets are 32 MB
 RECALL = 0.999
 MAX_HASHES = 150
 
@@ -52,7 +53,7 @@ def banding(similarity: float, recall: float = RECALL, max_hashes: int = MAX_HAS
 
 
 def signatures(documents: DataFrame, bands: int, rows: int, n: int = SHINGLE_WORDS) -> DataFrame:
-    """(id, set_a, set_b, buckets) per text that has words: a 128-bit mark of its shingle set and its band hashes."""
+    """(id, set_a, set_b, size, buckets) per text that has words: its shingle set's 128-bit mark and size, and its band hashes."""
     seeds = np.random.default_rng(4).integers(1, 1 << 63, (bands * rows, 2), np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def signatures(documents: DataFrame, bands: int, rows: int, n: int = SHINGLE_WOR
                 if len(has):
                     yield _signed(part.column("doc_id").take(pa.array(has)), values, bounds[has], seeds, bands)
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "id long, set_a long, set_b long, buckets array<long>")
+    return documents.select("doc_id", "text").mapInArrow(sign, "id long, set_a long, set_b long, size long, buckets array<long>")
 
 
 def _signed(ids: pa.Array, values: np.ndarray, starts: np.ndarray, seeds: np.ndarray, bands: int) -> pa.RecordBatch:
@@ -82,7 +83,8 @@ def _signed(ids: pa.Array, values: np.ndarray, starts: np.ndarray, seeds: np.nda
         marks.append(np.add.reduceat(mix(values + np.uint64(salt)) * once, starts).view(np.int64))
     offsets = pa.array(np.arange(len(starts) + 1, dtype=np.int32) * bands)
     lists = pa.ListArray.from_arrays(offsets, pa.array(buckets.ravel().view(np.int64)))
-    return pa.RecordBatch.from_arrays([ids, *map(pa.array, marks), lists], ["id", "set_a", "set_b", "buckets"])
+    marks.append(np.add.reduceat(once, starts).view(np.int64))
+    return pa.RecordBatch.from_arrays([ids, *map(pa.array, marks), lists], ["id", "set_a", "set_b", "size", "buckets"])
 
 
 def shingle_sets(texts: DataFrame, n: int = SHINGLE_WORDS) -> DataFrame:
@@ -112,11 +114,19 @@ def jaccard_at_least(similarity: float):
     return similar
 
 
-def _common(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
-    """The size of every pair's intersection, from products of slices of the incidence matrix."""
+def _common(sets: list[np.ndarray], at_once: int = 1 << 20) -> np.ndarray:
+    """The size of every pair's intersection, summed over ranges of hashes that hold about `at_once` of them."""
     if len(sets) == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
         return np.array([[len(sets[0]), both], [both, len(sets[1])]])
+    ranges = max(1, -(-sum(map(len, sets)) // at_once))
+    bounds = np.array([k * (1 << 64) // ranges for k in range(1, ranges)], np.uint64)
+    cuts = [[0, *np.searchsorted(s, bounds).tolist(), len(s)] for s in sets]
+    return sum(_common_in_range([s[cut[k]:cut[k + 1]] for s, cut in zip(sets, cuts)]) for k in range(ranges))
+
+
+def _common_in_range(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """The size of every pair's intersection, from products of slices of the incidence matrix."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count > 1
@@ -148,15 +158,16 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, n: int
     bands, rows = banding(similarity)
     signed = stored(signatures(documents, bands, rows, n))
     classes = signed.groupBy("set_a", "set_b").agg(
-        F.min("id").alias("class_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+        F.min("id").alias("class_id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("buckets").alias("buckets"))
     classes = stored(classes)
-    sharing = shared_buckets(classes.select(F.col("class_id").alias("id"), "buckets"))
+    weight = F.ceil(F.col("size") / ORDINARY_SHINGLES).alias("weight")
+    sharing = shared_buckets(classes.select(F.col("class_id").alias("id"), weight, "buckets"))
     sharing = sharing.join(classes.select(F.col("class_id").alias("id"), "copies"), "id")
     texts = documents.select(F.col("doc_id").alias("id"), "text").join(sharing, "id")
     links = stored(linked(in_cells(shingle_sets(texts, n)), jaccard_at_least(similarity)))
     groups = components(links.select("id", "low")).toDF("class_id", "group_id")
     counts = links.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "class_id")
-    grouped = classes.drop("buckets").join(groups, "class_id", "left").join(counts, "class_id", "left")
+    grouped = classes.drop("buckets", "size").join(groups, "class_id", "left").join(counts, "class_id", "left")
     found = signed.select("id", "set_a", "set_b").join(grouped, ["set_a", "set_b"])
     found = found.select(F.col("id").alias("doc_id"), "class_id", "group_id", "copies", "links")
     group = F.coalesce("group_id", "class_id", "doc_id")

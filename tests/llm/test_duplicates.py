@@ -12,7 +12,7 @@ import pytest
 
 from revcycle.llm.buckets import in_cells, linked, shared_buckets
 from revcycle.llm.components import components
-from revcycle.llm.near_texts import banding, near_duplicates
+from revcycle.llm.near_texts import _common, banding, near_duplicates
 from revcycle.llm.near_vectors import code_size, decode, near_vectors
 from revcycle.llm.repeats import without_repeats
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -74,6 +74,25 @@ def test_large_buckets_are_compared_in_blocks(spark):
     assert {r.component for r in components(found.select("id", "low")).collect()} == {0}
 
 
+def test_heavy_items_get_smaller_blocks(spark):
+    members = spark.range(40).selectExpr("id", "if(id < 4, 20, 1) as weight", "array(7L) as buckets")
+    items = shared_buckets(members).selectExpr("id", "shared", "1L as copies")
+    assert {r.shared[0].size for r in items.collect()} == {116}
+    assert in_cells(items, block_items=30).select("a", "b").distinct().count() == 10
+    found = linked(in_cells(items, block_items=30), lambda rows: np.ones((len(rows), len(rows)), bool))
+    assert dict(found.groupBy("id").sum("links").collect()) == {k: 39 for k in range(40)}
+
+
+def test_intersections_are_the_same_over_any_number_of_ranges():
+    random_ = np.random.default_rng(6)
+    pool = random_.integers(0, 1 << 63, 400, np.uint64) * np.uint64(2)
+    sets = [np.unique(random_.choice(pool, size)) for size in (1, 5, 80, 200, 300)] + [np.zeros(0, np.uint64)]
+    expected = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in combinations(range(len(sets)), 2)}
+    for at_once in (7, 100, 1 << 20):
+        common = _common(sets, at_once)
+        assert {pair: common[pair] for pair in expected} == expected
+
+
 def test_components_of_chains_and_stars(spark):
     pick = random.Random(3)
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(200, 260)] + [(5, 5), (None, 1)]
