@@ -33,6 +33,18 @@ def semi_join(df: DataFrame, keys: DataFrame, cols: Sequence[str], how: str = "l
     return df.join(keys, match, how)
 
 
+def join_line_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """Left join of ``facts``, one row per (claim_id, line_num), to ``lines``.
+
+    The claim alone is the join key and line numbers are compared within it, so
+    tables that are both dealt by claim join without a shuffle.  Spark would deal
+    them again for a join on both columns.
+    """
+    facts = facts.withColumnsRenamed({"claim_id": "_fact_claim", "line_num": "_fact_line"})
+    same_line = F.col("line_num").between(F.col("_fact_line"), F.col("_fact_line"))
+    return lines.join(facts, (F.col("claim_id") == F.col("_fact_claim")) & same_line, "left").drop("_fact_claim", "_fact_line")
+
+
 def any_null(cols: Sequence[str]):
     cond = F.lit(False)
     for c in cols:

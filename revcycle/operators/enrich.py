@@ -1,22 +1,25 @@
 """The enriched claim-line table: each current line with its header, plan
 coverage, remit totals, provider attributes and derived measures.
 
-Join order follows the partitioning: latest lines and remit totals are both
-keyed by (claim_id, line_num), so they join without a new shuffle; the header
-join re-keys by claim_id; eligibility is joined as one array of plans per
-(member, payer), so no line is multiplied; the provider lookup is broadcast
-after a row-count check.
+Join order follows the partitioning: latest lines and remit totals that are both
+dealt by claim join without a new shuffle; eligibility is
+joined to the headers, which are fewer and narrower than the lines, as one array
+of plans per (member, payer), so no header is multiplied; the header join keeps
+the lines where they are if they are dealt by claim; the provider lookup is
+broadcast after a row-count check.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.functions.joins import join_candidates, lookup_join
+from revcycle.functions.joins import join_candidates, join_line_facts, lookup_join
 from revcycle.functions.measures import MONEY
 from revcycle.functions.times import moment
-from revcycle.schemas import MISSING_LOAD_TIME
+from revcycle.schemas import LINE_KEY, MISSING_LOAD_TIME
 
 ENRICHED_COLUMNS = (
     "claim_id", "line_num", "member_id", "payer_id", "provider_id", "provider_npi",
@@ -38,15 +41,17 @@ def provider_lookup(providers: DataFrame) -> DataFrame:
                             F.col("specialty").alias("provider_specialty"))
 
 
-def attach_eligibility(lines: DataFrame, elig_latest: DataFrame, ambiguous: str = "pick") -> DataFrame:
+def attach_eligibility(lines: DataFrame, elig_latest: DataFrame, ambiguous: str = "pick",
+                       spread: Sequence[str] = LINE_KEY) -> DataFrame:
     """Attach plan and coverage from latest eligibility by (member_id, payer_id).
 
     Several plans of one payer can match.  ``ambiguous="pick"`` keeps one:
     the plan covering the service date, then the latest load, the latest
     coverage start, the greatest plan_id.  ``"keep"`` returns every match.
+    Rows without a member are dealt over the tasks by ``spread``.
     """
     e = elig_latest.withColumnRenamed("_ingested_at", "_elig_ingested_at")
-    df = join_candidates(lines, e, ["member_id", "payer_id"], _PLAN_FIELDS, "_plans", ["claim_id", "line_num"])
+    df = join_candidates(lines, e, ["member_id", "payer_id"], _PLAN_FIELDS, "_plans", spread)
     if ambiguous == "pick":
         day = F.to_date("service_from")
         covering = F.filter("_plans", lambda p: (p["coverage_start"] <= day) & (day <= p["coverage_end"]))
@@ -68,12 +73,11 @@ def enrich_claim_lines(lines_latest: DataFrame, headers_latest: DataFrame, elig_
     lines = lines.where(F.col("claim_id").isNotNull())
     t = totals.select("claim_id", "line_num", "allowed_amount_sum", "paid_amount_sum", "adj_amount_sum",
                       "latest_denial_code", "last_remit_dt")
-    lines = lines.join(t, ["claim_id", "line_num"], "left")
+    lines = join_line_facts(lines, t)
     h = headers_latest.select("claim_id", "member_id", "payer_id", "provider_id", "claim_type",
                               "claim_status", "service_from", "service_to",
                               F.col("_ingested_at").alias("_hdr_ingested_at"))
-    df = lines.join(h, "claim_id", "inner")
-    df = attach_eligibility(df, elig_latest, ambiguous)
+    df = lines.join(attach_eligibility(h, elig_latest, ambiguous, ["claim_id"]), "claim_id", "inner")
     df = lookup_join(df, provider_lookup(providers), "provider_id", "left")
 
     start = F.col("coverage_start").cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.functions.joins import join_candidates
+from revcycle.functions.joins import join_candidates, join_line_facts
 from revcycle.schemas import MEMBER_KEY
 
 FACT_COLUMNS = (
@@ -49,7 +49,7 @@ def overlay_latest_remit(enriched: DataFrame, remits_latest: DataFrame) -> DataF
     for old, new in _CLAIM_SIDE.items():
         df = df.withColumnRenamed(old, new)
     r = remits_latest.select("claim_id", "line_num", *[F.col(src).alias(f"_r_{src}") for src, _ in _FINAL.values()])
-    df = df.join(r, ["claim_id", "line_num"], "left")
+    df = join_line_facts(df, r)
     for final, (src, fallback) in _FINAL.items():
         df = df.withColumn(final, F.coalesce(F.col(f"_r_{src}"), F.col(fallback)))
     return df.drop(*[f"_r_{src}" for src, _ in _FINAL.values()])

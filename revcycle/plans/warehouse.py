@@ -6,6 +6,9 @@ each layer is written once as Parquet and read back, so later layers and
 reports start from the stored table instead of re-running its lineage, and
 a lost executor costs only its own tasks.  Without a store every layer stays
 a lazy plan.
+
+Raw claim rows are shuffled once, by claim.  Their stored layers are bucketed by
+claim, so the latest views, totals and joins over them need no further shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from revcycle.schemas import FEEDS
 from revcycle.sources.tables import Feeds, read_feeds
 
 DEFAULT_AS_OF = _dt.date(2025, 7, 1)
+# Headers, lines and remits in one bucket, few enough for a task to sort in memory.
+BUCKET_ROWS = 300_000
 
 
 class Warehouse:
@@ -42,6 +47,26 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets of the layers stored by claim; it follows the raw rows."""
+        feeds = (self.feeds.claim_headers, self.feeds.claim_lines, self.feeds.remits)
+        return sum(feed.count() for feed in feeds) // BUCKET_ROWS + 1
+
+    def by_claim(self, df: DataFrame) -> DataFrame:
+        """``df`` with the rows of a claim in one task, as the stored layers have them."""
+        return df if self.store is None else df.repartition(self.buckets, "claim_id")
+
+    def keep_by_claim(self, name: str, df: DataFrame) -> DataFrame:
+        """Like ``keep``, in buckets by claim; ``df`` must come from rows dealt with ``by_claim``."""
+        if self.store is None:
+            return df
+        path = f"{self.store}/{name}"
+        table = f"revcycle_{name}_{hashlib.md5(path.encode()).hexdigest()}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # only the name: the files lie outside the catalog
+        df.write.mode("overwrite").option("path", path).bucketBy(self.buckets, "claim_id").format("parquet").saveAsTable(table)
+        return self.spark.table(table)
+
     # staging
     @cached_property
     def staged_eligibility(self) -> DataFrame:
@@ -62,15 +87,15 @@ class Warehouse:
     # histories
     @cached_property
     def claim_header_history(self) -> DataFrame:
-        return self.keep("claim_header_history", history.claim_header_history(None, self.staged_claim_headers))
+        return self.keep_by_claim("claim_header_history", history.claim_header_history(None, self.by_claim(self.staged_claim_headers)))
 
     @cached_property
     def claim_line_history(self) -> DataFrame:
-        return self.keep("claim_line_history", history.claim_line_history(None, self.staged_claim_lines))
+        return self.keep_by_claim("claim_line_history", history.claim_line_history(None, self.by_claim(self.staged_claim_lines)))
 
     @cached_property
     def remit_history(self) -> DataFrame:
-        return self.keep("remit_history", history.remit_history(None, self.staged_remits))
+        return self.keep_by_claim("remit_history", history.remit_history(None, self.by_claim(self.staged_remits)))
 
     @cached_property
     def eligibility_history(self) -> DataFrame:
@@ -97,7 +122,7 @@ class Warehouse:
     # rollups, snapshot, dimension
     @cached_property
     def remit_line_totals(self) -> DataFrame:
-        return self.keep("remit_line_totals", remits.remit_line_totals(self.remit_history))
+        return self.keep_by_claim("remit_line_totals", remits.remit_line_totals(self.remit_history))
 
     @cached_property
     def eligibility_snapshot(self) -> DataFrame:
@@ -110,7 +135,7 @@ class Warehouse:
     # marts
     @cached_property
     def enriched_claim_lines(self) -> DataFrame:
-        return self.keep("enriched_claim_lines", enrich.enrich_claim_lines(
+        return self.keep_by_claim("enriched_claim_lines", enrich.enrich_claim_lines(
             self.latest_claim_lines, self.latest_claim_headers, self.latest_eligibility,
             self.remit_line_totals, self.feeds.providers))
 
