@@ -27,6 +27,8 @@ from revcycle.sources.tables import Feeds, read_feeds
 DEFAULT_AS_OF = _dt.date(2025, 7, 1)
 # Headers, lines and remits in one bucket, few enough for a task to sort in memory.
 BUCKET_ROWS = 300_000
+# Version keys are hex text, which the default codec stores at full length.
+STORED_AS = "zstd"
 
 
 class Warehouse:
@@ -44,7 +46,7 @@ class Warehouse:
         if self.store is None:
             return df
         path = f"{self.store}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", STORED_AS).parquet(path)
         return self.spark.read.parquet(path)
 
     @cached_property
@@ -64,7 +66,8 @@ class Warehouse:
         path = f"{self.store}/{name}"
         table = f"revcycle_{name}_{hashlib.md5(path.encode()).hexdigest()}"
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # only the name: the files lie outside the catalog
-        df.write.mode("overwrite").option("path", path).bucketBy(self.buckets, "claim_id").format("parquet").saveAsTable(table)
+        (df.write.mode("overwrite").option("path", path).option("compression", STORED_AS)
+         .bucketBy(self.buckets, "claim_id").format("parquet").saveAsTable(table))
         return self.spark.table(table)
 
     # staging

@@ -1,11 +1,12 @@
 """Stored claim layers are dealt by claim once; what is built on them moves no claim rows again."""
 
+import re
 import uuid
 
 import pytest
 
 from revcycle.functions.joins import join_line_facts
-from revcycle.operators.fact import overlay_latest_remit
+from revcycle.operators.fact import attach_version_by_claim, claim_line_fact, overlay_latest_remit
 from revcycle.plans.warehouse import Warehouse, checkpoint_root
 from revcycle.sources.tables import read_feeds
 
@@ -26,6 +27,31 @@ def test_latest_views_totals_and_remits_need_no_shuffle(stored):
         assert "Exchange" not in plan, plan
 
 
+def test_only_visits_move_to_the_members(stored):
+    """The fact deals out no column of a line but those that pick its member version."""
+    fact = claim_line_fact(stored.enriched_claim_lines, stored.latest_remits, stored.member_dimension)
+    formatted = fact.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", fact._jdf.queryExecution().explainString(formatted))
+    assert moved and not [columns for columns in moved if "cpt_code" in columns or "line_num" in columns], moved
+
+
+def test_versions_by_claim_follow_each_line(spark):
+    lines = spark.createDataFrame(
+        [("a", 1, "m", "2024-01-05"), ("a", 2, "m", "2024-01-05"), ("a", 3, "m", "2024-03-05"), ("a", 4, None, "2024-01-05"),
+         ("b", 1, "m", None), ("c", 1, "n", "2024-01-05")], "claim_id string, line_num int, member_id string, day string")
+    lines = lines.selectExpr("claim_id", "line_num", "member_id", "'p' payer_id", "'q' plan_id", "cast(day AS timestamp_ntz) service_from")
+    dimension = spark.createDataFrame(
+        [("old", "2024-01-01", "2024-01-31", 1), ("moved", "2024-01-01", "2024-01-31", 2), ("new", "2024-03-01", "2024-12-31", 3)],
+        "e_sk string, start string, end string, scd_valid_from int")
+    dimension = dimension.selectExpr("'m' member_id", "'p' payer_id", "'q' plan_id", "e_sk", "scd_valid_from",
+                                     "cast(start AS date) cov_valid_from", "cast(end AS date) cov_valid_to")
+    found = {ambiguous: sorted((r.claim_id, r.line_num, r.e_sk or "") for r in attach_version_by_claim(lines, dimension, ambiguous).collect())
+             for ambiguous in ("pick", "keep")}
+    without = [("a", 4, ""), ("b", 1, ""), ("c", 1, "")]
+    assert found["pick"] == [("a", 1, "moved"), ("a", 2, "moved"), ("a", 3, "new"), *without]
+    assert found["keep"] == [("a", 1, "moved"), ("a", 1, "old"), ("a", 2, "moved"), ("a", 2, "old"), ("a", 3, "new"), *without]
+
+
 def test_line_facts_match_on_claim_and_line(spark):
     lines = spark.createDataFrame([("a", 1), ("a", 2), ("a", None), (None, 1), ("b", 1)], "claim_id string, line_num long")
     facts = spark.createDataFrame([("a", 1, 10), ("a", None, 20), (None, 1, 30), ("b", 2, 40)],
