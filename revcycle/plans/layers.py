@@ -2,7 +2,9 @@
 
 Tables are stored once per build, in a folder of their own, and their names then point
 to it; so a query that still reads the last build is not disturbed.  Views hold no rows:
-they read the raw tables or the stored histories whenever they are queried.
+they read the raw tables or the stored histories whenever they are queried.  Tables that
+are stored by claim keep their buckets under these names, so the views of the latest
+headers, lines and remits shuffle no rows.
 """
 
 from __future__ import annotations
@@ -80,9 +82,11 @@ def publish_layers(spark: SparkSession, raw_root: str, lookup_files: dict[str, s
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION '{store.rstrip('/')}/{prefix}{layer}'")
     published = []
 
-    def name_table(layer: str, relation: str, path: str) -> None:
+    def name_table(layer: str, relation: str, path: str, like: str | None = None) -> None:
+        """Point a name to the files at ``path``; they have the columns and buckets of the table ``like``, if given."""
         spark.sql(f"DROP TABLE IF EXISTS {prefix}{layer}.{relation}")  # only the name: the files lie outside the catalog
-        spark.sql(f"CREATE TABLE {prefix}{layer}.{relation} USING parquet LOCATION '{path}'")
+        kind = f"LIKE {like}" if like else "USING parquet"
+        spark.sql(f"CREATE TABLE {prefix}{layer}.{relation} {kind} LOCATION '{path}'")
         published.append((layer, relation, "table"))
 
     for relation, feed in LOOKUPS.items():
@@ -92,7 +96,8 @@ def publish_layers(spark: SparkSession, raw_root: str, lookup_files: dict[str, s
     tables = Warehouse(spark, feeds, as_of, store=build)
     for relation, (layer, stored) in TABLES.items():
         getattr(tables, stored)
-        name_table(layer, relation, f"{build}/{stored}")
+        own = tables.bucketed_name(stored)
+        name_table(layer, relation, f"{build}/{stored}", own if spark.catalog.tableExists(own) else None)
     for relation, feed in STAGED.items():
         spark.sql(f"CREATE OR REPLACE VIEW {prefix}staging.{relation} AS {staging_sql(feed, f'{raw_root}/{feed}.parquet')}")
         published.append(("staging", relation, "view"))

@@ -59,12 +59,15 @@ class Warehouse:
         """``df`` with the rows of a claim in one task, as the stored layers have them."""
         return df if self.store is None else df.repartition(self.buckets, "claim_id")
 
+    def bucketed_name(self, name: str) -> str:
+        """The name in the catalog of a layer stored by claim; the catalog knows its buckets."""
+        return f"revcycle_{name}_{hashlib.md5(f'{self.store}/{name}'.encode()).hexdigest()}"
+
     def keep_by_claim(self, name: str, df: DataFrame) -> DataFrame:
         """Like ``keep``, in buckets by claim; ``df`` must come from rows dealt with ``by_claim``."""
         if self.store is None:
             return df
-        path = f"{self.store}/{name}"
-        table = f"revcycle_{name}_{hashlib.md5(path.encode()).hexdigest()}"
+        path, table = f"{self.store}/{name}", self.bucketed_name(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")  # only the name: the files lie outside the catalog
         (df.write.mode("overwrite").option("path", path).option("compression", STORED_AS)
          .bucketBy(self.buckets, "claim_id").format("parquet").saveAsTable(table))

@@ -7,7 +7,9 @@ import pytest
 
 from revcycle.functions.joins import join_line_facts
 from revcycle.operators.fact import attach_version_by_claim, claim_line_fact, overlay_latest_remit
+from revcycle.plans.layers import LOOKUPS, publish_layers
 from revcycle.plans.warehouse import Warehouse, checkpoint_root
+from revcycle.schemas import business_schema
 from revcycle.sources.tables import read_feeds
 
 
@@ -27,6 +29,19 @@ def test_latest_views_totals_and_remits_need_no_shuffle(stored):
         assert "Exchange" not in plan, plan
 
 
+def test_published_latest_views_need_no_shuffle(spark, sf001, stored, tmp_path):
+    files = {"provider_lookup": f"{tmp_path}/providers.csv", "payer_lookup": f"{tmp_path}/payers.csv"}
+    for feed in LOOKUPS.values():
+        (tmp_path / f"{feed}.csv").write_text(",".join(business_schema(feed).fieldNames()) + "\n")
+    prefix = f"t{uuid.uuid4().hex[:8]}_"
+    publish_layers(spark, sf001, files, f"{tmp_path}/store", prefix)
+    for view in ("latest_claim_headers", "latest_claim_lines", "latest_remits"):
+        df = spark.table(f"{prefix}intermediate.{view}")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
+        assert df.count() == getattr(stored, view).count() > 0
+
+
 def test_only_visits_move_to_the_members(stored):
     """The fact deals out no column of a line but those that pick its member version."""
     fact = claim_line_fact(stored.enriched_claim_lines, stored.latest_remits, stored.member_dimension)
