@@ -278,10 +278,12 @@ def retroactive_coverage_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_restatement(spark: SparkSession, root: str, first: _dt.datetime = _dt.datetime(2024, 7, 1),
                         second: _dt.datetime = _dt.datetime(2025, 1, 1)) -> DataFrame:
-    """Payments as reported at the ``first`` and the ``second`` closing, each over the rows loaded before it."""
-    feeds = read_feeds(spark, root)
-    before, after = (Warehouse(spark, feeds.loaded_before(closing), store=_scratch(spark, "closing")).claim_line_fact
-                     for closing in (first, second))
+    """Payments as reported at the ``first`` and the ``second`` closing, each over the rows loaded before it.
+
+    Both closings share the claim histories of the later one.
+    """
+    loaded = Warehouse(spark, read_feeds(spark, root).loaded_before(max(first, second)), store=_scratch(spark, "histories"))
+    before, after = (loaded.loaded_before(closing, _scratch(spark, "closing")).claim_line_fact for closing in (first, second))
     return receivables.payment_restatement(before, after)
 
 

@@ -20,6 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revcycle.functions.times import moment
 from revcycle.operators import enrich, fact, history, latest, remits, snapshot, staging
 from revcycle.schemas import FEEDS
 from revcycle.sources.tables import Feeds, read_feeds
@@ -73,6 +74,18 @@ class Warehouse:
          .bucketBy(self.buckets, "claim_id").format("parquet").saveAsTable(table))
         return self.spark.table(table)
 
+    def loaded_before(self, ts: _dt.datetime, store: str | None = None) -> Warehouse:
+        """The tables as they stood before load time ``ts``, with their own ``store``.
+
+        A version keeps its earliest load, so the claim histories of that time are rows
+        of these ones: they are read where they lie, and no raw claim row is shuffled again.
+        """
+        earlier = Warehouse(self.spark, self.feeds.loaded_before(ts), self.as_of, store)
+        earlier.buckets = self.buckets
+        for name in ("claim_header_history", "claim_line_history", "remit_history"):
+            setattr(earlier, name, getattr(self, name).where(F.col("_ingested_at") < moment(ts)))
+        return earlier
+
     # staging
     @cached_property
     def staged_eligibility(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored claim layers are dealt by claim once; what is built on them moves no claim rows again."""
 
+import datetime as _dt
 import re
 import uuid
 
@@ -42,6 +43,20 @@ def test_published_latest_views_need_no_shuffle(spark, sf001, stored, tmp_path):
         assert df.count() == getattr(stored, view).count() > 0
 
 
+def test_earlier_state_shares_the_claim_histories(spark, stored):
+    """Tables as of a load time equal those built from the rows loaded by then, without another shuffle of claim rows."""
+    closing = _dt.datetime(2024, 7, 1)
+    earlier = stored.loaded_before(closing, f"{stored.store}-earlier")
+    alone = Warehouse(spark, stored.feeds.loaded_before(closing))
+    for name in ("claim_header_history", "claim_line_history", "remit_history", "claim_line_fact"):
+        own, expected = getattr(earlier, name), getattr(alone, name)
+        assert 0 < own.count() < getattr(stored, name).count()
+        assert own.exceptAll(expected).isEmpty() and expected.exceptAll(own).isEmpty(), name
+    for df in (earlier.latest_claim_headers, earlier.latest_claim_lines, earlier.latest_remits):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan, plan
+
+
 def test_only_visits_move_to_the_members(stored):
     """The fact deals out no column of a line but those that pick its member version."""
     fact = claim_line_fact(stored.enriched_claim_lines, stored.latest_remits, stored.member_dimension)
